@@ -38,11 +38,24 @@ def stored_files(detail_files: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan gives fewer splits.
+
+    JSON parsing is CPU-bound; a table stored as one large row group would
+    otherwise be parsed by a single task.  Inputs already split finely are
+    left as they are, so large tables pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def parse_documents(detail_files: DataFrame) -> DataFrame:
     """One row per stored '.json' file with its parsed body (variant ``doc``)
     and ``detail_component_id``; both NULL when the body is not a valid detail
     document."""
-    files = detail_files.where(F.col("file_name").endswith(".json"))
+    files = spread(detail_files.where(F.col("file_name").endswith(".json")))
     doc = F.expr("try_parse_json(body)")
     parsed = files.select("file_name", "stored_at", doc.alias("doc"))
     cid = F.expr("try_variant_get(doc, '$.component.id', 'string')")

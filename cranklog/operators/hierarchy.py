@@ -78,8 +78,8 @@ def first_parent(installations: DataFrame) -> DataFrame:
 
 def reach(e: DataFrame) -> DataFrame:
     """Components (``node``) from which some chain of edges ends in a bike edge."""
-    found = _checkpoint(e.where(F.col("bike").isNotNull()).select(F.col("src").alias("node")).distinct())
-    delta = found
+    delta = _checkpoint(e.where(F.col("bike").isNotNull()).select(F.col("src").alias("node")).distinct())
+    found = delta
     comp = e.where(F.col("dst").isNotNull()).select("src", "dst")
     while True:
         new = (
@@ -91,7 +91,7 @@ def reach(e: DataFrame) -> DataFrame:
         new = _checkpoint(new)
         if new.isEmpty():
             return found
-        found = _checkpoint(found.unionByName(new))
+        found = found.unionByName(new)
         delta = new
 
 
@@ -182,8 +182,10 @@ def search_loops(
         )
     )
     answers = None
-    while not frontier.isEmpty():
+    while True:
         size = frontier.count()
+        if size == 0:
+            break
         if size > max_frontier:
             raise RuntimeError(f"ordered hierarchy search frontier reached {size} partial paths; raise max_frontier")
         step = frontier.join(useful, "at").select(
