@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, refresh, reports, runs
+from cranklog.plans import convert, export, history_state, ingest, refresh_state
+from cranklog.session import checkpoint_dir, fresh_path
 from cranklog.sources import open_tables
+from cranklog.streaming import fleet_streams
 
 
 class Fleet:
@@ -45,7 +48,10 @@ class Fleet:
 
     @cached_property
     def elements(self) -> DataFrame:
-        return details.installation_elements(self.documents)
+        """Installation elements, parsed once and checkpointed: every
+        hierarchy, audit and report job reads them several times."""
+        checkpoint_dir(self.spark)
+        return details.installation_elements(self.documents).checkpoint(eager=True)
 
     @cached_property
     def installations(self) -> DataFrame:
@@ -482,3 +488,121 @@ def fetch_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
     """How payload fetches ended, per run and payload kind."""
     t = Fleet(spark, root).tables
     return refresh.fetch_outcomes(t.component_payloads, t.installation_payloads)
+
+
+# Publishing jobs ----------------------------------------------------------------
+
+
+def _base_tables(f: Fleet) -> dict[str, DataFrame]:
+    return {
+        "bikes": f.bikes,
+        "bike_usage": f.bike_usage,
+        "bike_strava": f.bike_strava,
+        "components": f.components,
+        "component_usage": f.usage,
+    }
+
+
+def load_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows each conversion loads and writes, per complete run and table."""
+    f = Fleet(spark, root)
+    return convert.load_counts(f.complete, _base_tables(f), f.installations, f.documents)
+
+
+def convert_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every complete run passing the key audit and return the
+    published lifetime report."""
+    f = Fleet(spark, root)
+    out = fresh_path(spark, "published")
+    published = convert.publish(spark, out, f.complete, _base_tables(f), f.installations, f.documents, f.key_audit)
+    return published.lifetime
+
+
+def ingest_runs_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every run, snapshot complete runs and quarantine the rest."""
+    t = Fleet(spark, root).tables
+    return ingest.ingest(spark, fresh_path(spark, "ingest"), t.fetch_runs, t.bike_records, t.component_records)
+
+
+def refresh_details_job(spark: SparkSession, root: str) -> DataFrame:
+    """Apply each account's latest run to the stored details; list the new state."""
+    f = Fleet(spark, root)
+    return refresh_state.refresh_state(spark, fresh_path(spark, "details"), f.stored, f.plan, f.pairs)
+
+
+def incremental_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """One current-state row per component, upserted run batch by run batch."""
+    f = Fleet(spark, root)
+    candidates = history.history_rows(runs.landed_components(f.tables.component_records, f.tables.fetch_runs), f.complete)
+    return history_state.build_history(spark, fresh_path(spark, "history"), candidates)
+
+
+EXPORT_SQL = """
+SELECT type, status, count(*) AS components, round(avg(distance_km), 2) AS avg_km
+FROM component_summary
+GROUP BY type, status
+"""
+
+
+def query_export_job(spark: SparkSession, root: str) -> DataFrame:
+    """Register the published tables as views, run a SQL report over them and
+    export it as JSON; returns the exported rows."""
+    f = Fleet(spark, root)
+    tables = dict(_base_tables(f))
+    tables["installations"] = f.installations
+    tables["component_summary"] = reports.component_summary(f.summary_rows)
+    export.register(tables)
+    return export.export(spark, EXPORT_SQL, fresh_path(spark, "export"), "json")
+
+
+# Streaming jobs -----------------------------------------------------------------
+
+
+def _table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def stream_list_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running row counts per run and list while list rows stream in."""
+    open_tables(spark, root)
+    return fleet_streams.list_counts(spark, _table_path(root, "component_records"), fresh_path(spark, "stream-list-counts"))
+
+
+def stream_pair_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    """Payload pairs built as payloads stream in, late halves ignored."""
+    f = Fleet(spark, root)
+    pairs, _late = fleet_streams.pair_payloads(
+        spark,
+        f.tables.fetch_runs,
+        _table_path(root, "component_payloads"),
+        _table_path(root, "installation_payloads"),
+        fresh_path(spark, "stream-pairs"),
+    )
+    return pairs
+
+
+def stream_refresh_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored detail state updated pair by pair as payloads stream in."""
+    f = Fleet(spark, root)
+    return fleet_streams.refresh_upsert(
+        spark,
+        f.stored,
+        f.plan,
+        _table_path(root, "component_payloads"),
+        _table_path(root, "installation_payloads"),
+        fresh_path(spark, "stream-refresh"),
+    )
+
+
+def stream_retirement_feed_job(spark: SparkSession, root: str) -> DataFrame:
+    """Newly retired components, one row each, as list rows stream in."""
+    f = Fleet(spark, root)
+    return fleet_streams.retirement_feed(spark, f.complete, _table_path(root, "component_records"), fresh_path(spark, "stream-retired"))
+
+
+def stream_fetch_monitor_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly payload fetch counts by kind and status."""
+    open_tables(spark, root)
+    return fleet_streams.fetch_monitor(
+        spark, _table_path(root, "component_payloads"), _table_path(root, "installation_payloads"), fresh_path(spark, "stream-monitor")
+    )
