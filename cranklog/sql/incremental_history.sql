@@ -15,9 +15,9 @@ win AS (
     FROM lc JOIN complete c ON c.run_id = lc.run_id
   ) WHERE rn_ = 1
 )
-SELECT id AS component_id, arg_max(user_id, (started_at, run_id)) AS user_id,
-  arg_max(run_id, (started_at, run_id)) AS run_id, arg_max(list, (started_at, run_id)) AS status,
-  arg_max(name, (started_at, run_id)) AS name, arg_max(type, (started_at, run_id)) AS type,
-  arg_max(usage.distance, (started_at, run_id)) AS distance,
-  min(started_at) AS first_seen, count(DISTINCT run_id) AS runs_listed
-FROM win GROUP BY id
+SELECT l.id AS component_id, l.user_id, l.run_id, l.list AS status, l.name, l.type,
+  l.usage.distance AS distance, a.first_seen, a.runs_listed
+FROM (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY started_at DESC, run_id DESC) AS rl_ FROM win) WHERE rl_ = 1
+) l
+JOIN (SELECT id, min(started_at) AS first_seen, count(DISTINCT run_id) AS runs_listed FROM win GROUP BY id) a ON a.id = l.id
