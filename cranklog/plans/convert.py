@@ -68,23 +68,21 @@ def publish(
     checkpoint_dir(spark)
     passing = complete.join(audit.failing_runs(key_audit), "run_id", "left_anti").select("run_id").checkpoint(eager=True)
     base = {name: df.checkpoint(eager=True) for name, df in base.items()}
-    schemas = {}
+    tables = {}
     for name in BASE_TABLES:
-        rows = base[name].join(passing, "run_id", "left_semi")
-        schemas[name] = rows.schema
-        storage.write_runs(rows, f"{root}/{name}")
-    installations.write.mode("overwrite").parquet(f"{root}/installations")
+        path = storage.publish_runs(spark, f"{root}/{name}", base[name].join(passing, "run_id", "left_semi"), passing)
+        tables[name] = spark.read.schema(base[name].schema).parquet(path)
+    inst_path = storage.write_version(installations, f"{root}/installations")
     counts = load_counts(complete, base, installations, documents)
-    counts.write.mode("overwrite").parquet(f"{root}/load_counts")
+    counts_path = storage.write_version(counts, f"{root}/load_counts")
 
-    tables = {name: storage.read_table(spark, f"{root}/{name}", schemas[name]) for name in BASE_TABLES}
-    inst = storage.read_table(spark, f"{root}/installations", installations.schema)
+    inst = spark.read.schema(installations.schema).parquet(inst_path)
     rows = reports.summary_rows(tables["components"], tables["bikes"], tables["component_usage"], reports.first_installed(inst))
     rows = rows.join(passing, "run_id", "left_semi")
     summary = reports.component_summary(rows)
     summary.createOrReplaceTempView("component_summary")
     lifetime = reports.lifetime_analysis(rows)
-    storage.write_runs(lifetime, f"{root}/component_lifetime_analysis")
-    published = storage.read_table(spark, f"{root}/component_lifetime_analysis", lifetime.schema)
+    path = storage.publish_runs(spark, f"{root}/component_lifetime_analysis", lifetime, passing)
+    published = spark.read.schema(lifetime.schema).parquet(path)
     cols = ["run_id"] + [c for c in lifetime.columns if c != "run_id"]
-    return Published(root, published.select(*cols), summary, spark.read.parquet(f"{root}/load_counts"))
+    return Published(root, published.select(*cols), summary, spark.read.parquet(counts_path))

@@ -10,6 +10,8 @@ again replaces its earlier copy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,9 @@ from cranklog.operators.runs import is_complete
 from cranklog.plans import storage
 from cranklog.session import checkpoint_dir
 
-LOG_SCHEMA = T.StructType([T.StructField("run_id", T.LongType())])
+LOG_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.LongType()), T.StructField("batch", T.StringType()), T.StructField("written_at", T.TimestampType())]
+)
 
 
 def run_report(fetch_runs: DataFrame, bike_records: DataFrame, component_records: DataFrame) -> DataFrame:
@@ -63,18 +67,32 @@ def run_report(fetch_runs: DataFrame, bike_records: DataFrame, component_records
 
 def ingest(spark: SparkSession, root: str, fetch_runs: DataFrame, bike_records: DataFrame, component_records: DataFrame) -> DataFrame:
     """Write snapshots of complete runs not written before and quarantine
-    incomplete runs under ``root``; returns the run report."""
+    incomplete runs under ``root``; returns the run report.
+
+    New runs are written as one batch folder per table, clustered by run_id,
+    and only then recorded in the log with their batch; a batch that was not
+    logged (a stopped ingest) is never read, and a run written again in a
+    later batch replaces its earlier copy.
+    """
     report = run_report(fetch_runs, bike_records, component_records)
     log_path = f"{root}/_ingested_runs"
     done = storage.read_table(spark, log_path, LOG_SCHEMA)
     complete = fetch_runs.where(is_complete()).select("run_id")
-    new = complete.join(done, "run_id", "left_anti")
     checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    storage.write_runs(bike_records.join(new, "run_id", "left_semi").dropDuplicates(["run_id", "position"]), f"{root}/bike_records")
-    storage.write_runs(
-        component_records.join(new, "run_id", "left_semi").dropDuplicates(["run_id", "list", "position"]), f"{root}/component_records"
-    )
+    new = complete.join(done.select("run_id"), "run_id", "left_anti").checkpoint(eager=True)
+    batch = uuid.uuid4().hex
+    bikes = bike_records.join(new, "run_id", "left_semi").dropDuplicates(["run_id", "position"])
+    comps = component_records.join(new, "run_id", "left_semi").dropDuplicates(["run_id", "list", "position"])
+    storage.clustered(bikes).write.mode("errorifexists").parquet(f"{root}/bike_records/batch={batch}")
+    storage.clustered(comps).write.mode("errorifexists").parquet(f"{root}/component_records/batch={batch}")
     fetch_runs.where(~is_complete()).write.mode("overwrite").parquet(f"{root}/quarantine")
-    new.write.mode("append").parquet(log_path)
+    new.select("run_id", F.lit(batch).alias("batch"), F.current_timestamp().alias("written_at")).write.mode("append").parquet(log_path)
     return report
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The ingested rows of one table: each run's newest logged copy."""
+    log = storage.read_table(spark, f"{root}/_ingested_runs", LOG_SCHEMA)
+    newest = log.groupBy("run_id").agg(F.max_by("batch", "written_at").alias("batch"))
+    rows = spark.read.schema(T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])).parquet(f"{root}/{name}")
+    return rows.join(newest, ["run_id", "batch"], "left_semi").drop("batch")

@@ -17,9 +17,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_runs(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by run_id, replacing only the runs present."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows grouped and sorted by run_id inside each file.
+
+    The rebalance hint hashes runs to tasks and lets adaptive execution split
+    a run too large for one task and merge small ones, so a large account
+    never becomes one task; sorting within files gives Parquet row groups
+    tight run_id ranges, so a reader asking for one run skips the rest.
+    """
+    return df.hint("rebalance", "run_id").sortWithinPartitions("run_id")
+
+
+def publish_runs(spark: SparkSession, root: str, fresh: DataFrame, replaced: DataFrame) -> str:
+    """Write the next version of a per-run table.
+
+    ``fresh`` holds the rows of the runs in ``replaced`` (one column,
+    run_id); rows of every other run are carried over from the newest
+    version, so a run that is not republished keeps its earlier output.
+    Returns the new version's path.
+    """
+    current = latest_version(spark, root)
+    rows = fresh
+    if current is not None:
+        kept = spark.read.schema(fresh.schema).parquet(current).join(replaced, "run_id", "left_anti")
+        rows = fresh.unionByName(kept.select(*fresh.columns))
+    return write_version(clustered(rows), root)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -50,8 +50,8 @@ def test_ingest_rerun_skips_written_runs(spark, data_dir, tmp_path):
     again = rows_of(ingest.ingest(spark, out, t.fetch_runs, t.bike_records, t.component_records))
     assert report == again
     assert spark.read.parquet(f"{out}/_ingested_runs").count() == logged
-    snap = spark.read.parquet(f"{out}/component_records")
-    assert snap.count() == runs.landed_components(t.component_records, t.fetch_runs).count()
+    snap = ingest.read_snapshot(spark, out, "component_records", t.component_records.schema)
+    assert rows_of(snap) == rows_of(runs.landed_components(t.component_records, t.fetch_runs))
 
 
 def test_history_is_order_free_and_idempotent(spark, data_dir, tmp_path):
