@@ -142,15 +142,17 @@ def net_usage(usage: DataFrame) -> DataFrame:
     )
 
 
-def facet_counts(components: DataFrame) -> DataFrame:
-    """Rows per value of status and of type; NULL is a value of its own."""
-    facets = components.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("status").alias("column_name"), F.col("status").alias("value")),
-                F.struct(F.lit("type").alias("column_name"), F.col("type").alias("value")),
-            )
-        )
+def facet_counts(table: DataFrame, columns: list[str] | None = None, where=None) -> DataFrame:
+    """Rows per value of each facet column, after an optional filter, as a
+    browsing interface shows them; NULL is a value of its own.
+
+    Values are cast to text so several columns share one result; the default
+    facets are a components table's status and type.
+    """
+    columns = columns or ["status", "type"]
+    rows = table.where(where) if where is not None else table
+    facets = rows.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
     )
     return facets.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 

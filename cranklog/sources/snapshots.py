@@ -114,9 +114,15 @@ def read_detail_folder(spark: SparkSession, folder: str) -> DataFrame:
 def write_snapshot(records: DataFrame, path: str) -> None:
     """Save raw nested records as JSON Lines, replacing an earlier copy.
 
-    Each line keeps its ``position`` so a reader restores the array order.
+    Each line keeps its ``position`` so ``read_snapshot`` restores the array
+    order; unlike one JSON array per file, JSON Lines split across tasks.
     """
     records.write.mode("overwrite").json(path)
 
 
-__all__ = ["read_detail_folder", "read_snapshot_folder", "write_snapshot", "LIST_FILES"]
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read records saved by ``write_snapshot`` with their declared schema."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
+__all__ = ["LIST_FILES", "read_detail_folder", "read_snapshot", "read_snapshot_folder", "write_snapshot"]

@@ -162,3 +162,21 @@ def test_bikes_defaults(spark, golden_root):
     rows = {r.id: (r.default, r.retired_at) for r in jobs.bikes_job(spark, golden_root).collect()}
     assert rows == {"b1": (True, None), "b2": (False, ZERO)}
     assert jobs.bike_usage_job(spark, golden_root).select(F.col("bike_id")).collect()[0].bike_id == "b1"
+
+
+def test_snapshot_round_trip(spark, golden_root, tmp_path):
+    from cranklog.sources import read_snapshot, write_snapshot
+
+    records = spark.read.parquet(f"{golden_root}/component_records.parquet")
+    path = str(tmp_path / "snap")
+    write_snapshot(records, path)
+    back = read_snapshot(spark, path, records.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, records.collect()), key=repr)
+
+
+def test_facets_with_filter(spark, golden_root):
+    from cranklog.operators import reports
+
+    comps = jobs.components_job(spark, golden_root)
+    got = {(r.column_name, r.value): r.n for r in reports.facet_counts(comps, ["type"], F.col("status") == "retired").collect()}
+    assert got == {("type", "chain"): 2}
