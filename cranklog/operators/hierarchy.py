@@ -275,18 +275,25 @@ def component_graph(installations: DataFrame) -> DataFrame:
 def _propagate_min(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """Iterate label = min(own label, labels of predecessors) to a fixed point.
 
-    ``graph`` is (src, dst); ``labels`` is (node, label).  Each round is one
-    join and one aggregation; the loop stops when no label changes.
+    ``graph`` is (src, dst); ``labels`` is (node, label), every label being a
+    node that reaches the labelled node.  Each round offers labels along the
+    edges, then jumps every label to its own label's label: that node also
+    reaches the labelled node, so the fixed point is unchanged while long
+    chains converge in about log(length) rounds instead of length rounds.
     """
     labels = _checkpoint(labels)
     while True:
         offered = graph.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("label").alias("offer")
         )
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), (F.col("offer") < F.col("label")).alias("changed")
+        stepped = labels.join(offered, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("before")
         )
-        updated = _checkpoint(updated)
+        lookup = stepped.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        jumped = stepped.join(lookup, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label"), "before"
+        )
+        updated = _checkpoint(jumped.withColumn("changed", F.col("label") < F.col("before")).drop("before"))
         if updated.where(F.col("changed")).isEmpty():
             return updated.select("node", "label")
         labels = updated.select("node", "label")

@@ -151,3 +151,15 @@ def test_assembly_groups_are_connected_parts(spark):
     edges = [("A", "component", "B", ""), ("C", "component", "B", ""), ("D", "component", "E", ""), ("F", "bike", "b", "b"), ("G", "component", "G", "")]
     got = {r.component_id: (r.group_id, r.group_size) for r in hierarchy.assembly_groups(frame(spark, edges)).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2)}
+
+
+def test_long_chain_assembly_and_cycle(spark):
+    n = 200
+    chain = [(f"L{i:04d}", "component", f"L{i + 1:04d}", "") for i in range(n)]
+    inst = frame(spark, chain)
+    groups = {r.component_id: (r.group_id, r.group_size) for r in hierarchy.assembly_groups(inst).collect()}
+    assert len(groups) == n + 1 and groups[f"L{n:04d}"] == ("L0000", n + 1)
+    m = 12
+    loop = [(f"R{i:04d}", "component", f"R{(i + 1) % m:04d}", "") for i in range(m)]
+    cycles = {r.component_id: (r.cycle_group, r.group_size) for r in hierarchy.installation_cycles(frame(spark, loop)).collect()}
+    assert cycles == {f"R{i:04d}": ("R0000", m) for i in range(m)}
