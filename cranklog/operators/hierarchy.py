@@ -160,9 +160,11 @@ def search_loops(
 ) -> DataFrame:
     """Exact ordered search for components whose pointer chain loops.
 
-    Returns (node, bike, path) for those that reach a bike.  Raises when the
-    frontier of partial paths grows beyond ``max_frontier`` rows rather than
-    answering from a partial search.
+    Returns (node, bike, path) for those that reach a bike.  The partial
+    paths still worth expanding and the best answer per start so far live in
+    one checkpointed table (``kind`` 'open' or 'best'), so each round is one
+    write.  Raises when the open paths grow beyond ``max_frontier`` rows
+    rather than answering from a partial search.
     """
     starts = chains.where(F.col("state") == "loop").select("node")
     useful = (
@@ -173,24 +175,26 @@ def search_loops(
     done = chains.where(F.col("state") == "done").select(
         F.col("node").alias("dst"), F.col("bike").alias("d_bike"), F.col("path").alias("d_path")
     )
-    frontier = _checkpoint(
+    seq_type = "array<struct<file_name:string,ordinal:int>>"
+    state = _checkpoint(
         starts.select(
+            F.lit("open").alias("kind"),
             F.col("node").alias("start"),
             F.col("node").alias("at"),
-            F.array().cast("array<struct<file_name:string,ordinal:int>>").alias("seq"),
+            F.array().cast(seq_type).alias("seq"),
             F.array(F.col("node")).alias("path"),
+            F.lit(None).cast("string").alias("bike"),
         )
     )
-    answers = None
+    columns = state.columns
     while True:
-        size = frontier.count()
+        size = state.where(F.col("kind") == "open").count()
         if size == 0:
             break
         if size > max_frontier:
             raise RuntimeError(f"ordered hierarchy search frontier reached {size} partial paths; raise max_frontier")
-        step = frontier.join(useful, "at").select(
-            "start", F.concat("seq", F.array("pos")).alias("seq"), "path", "bike", "dst"
-        )
+        frontier = state.where(F.col("kind") == "open").drop("kind", "bike")
+        step = frontier.join(useful, "at").select("start", F.concat("seq", F.array("pos")).alias("seq"), "path", "bike", "dst")
         on_path = F.array_contains(F.col("path"), F.col("dst"))
         step = step.where(F.col("bike").isNotNull() | ~on_path).join(done, "dst", "left")
         shortcut = F.col("d_bike").isNotNull() & ~F.arrays_overlap(F.col("path"), F.col("d_path"))
@@ -200,28 +204,24 @@ def search_loops(
             F.coalesce(F.col("bike"), F.col("d_bike")).alias("bike"),
             F.when(F.col("bike").isNotNull(), F.col("path")).otherwise(F.concat("path", "d_path")).alias("path"),
         )
-        best = found.groupBy("start").agg(F.min_by(F.struct("seq", "bike", "path"), F.col("seq")).alias("b")).select(
-            "start", "b.seq", "b.bike", "b.path"
+        previous = state.where(F.col("kind") == "best").select("start", "seq", "bike", "path")
+        best = (
+            previous.unionByName(found)
+            .groupBy("start")
+            .agg(F.min_by(F.struct("seq", "bike", "path"), F.col("seq")).alias("b"))
+            .select(F.lit("best").alias("kind"), "start", F.lit(None).cast("string").alias("at"), "b.seq", "b.path", "b.bike")
         )
-        if answers is None:
-            answers = best
-        else:
-            answers = (
-                answers.unionByName(best)
-                .groupBy("start")
-                .agg(F.min_by(F.struct("seq", "bike", "path"), F.col("seq")).alias("b"))
-                .select("start", "b.seq", "b.bike", "b.path")
-            )
-        answers = _checkpoint(answers)
         grow = step.where(F.col("bike").isNull() & ~shortcut).select(
             "start", F.col("dst").alias("at"), "seq", F.concat("path", F.array("dst")).alias("path")
         )
-        bound = answers.select("start", F.col("seq").alias("best_seq"))
-        frontier = _checkpoint(
-            grow.join(bound, "start", "left").where(F.col("best_seq").isNull() | (F.col("seq") < F.col("best_seq"))).drop("best_seq")
+        bound = best.select("start", F.col("seq").alias("best_seq"))
+        still_open = (
+            grow.join(bound, "start", "left")
+            .where(F.col("best_seq").isNull() | (F.col("seq") < F.col("best_seq")))
+            .select(F.lit("open").alias("kind"), "start", "at", "seq", "path", F.lit(None).cast("string").alias("bike"))
         )
-    if answers is None:
-        return starts.select("node", F.lit(None).cast("string").alias("bike"), F.lit(None).cast("array<string>").alias("path")).limit(0)
+        state = _checkpoint(best.select(*columns).unionByName(still_open.select(*columns)))
+    answers = state.where(F.col("kind") == "best")
     return answers.select(F.col("start").alias("node"), "bike", "path")
 
 
