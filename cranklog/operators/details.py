@@ -57,16 +57,28 @@ def parse_documents(detail_files: DataFrame) -> DataFrame:
     document."""
     files = spread(detail_files.where(F.col("file_name").endswith(".json")))
     doc = F.expr("try_parse_json(body)")
-    parsed = files.select("file_name", "stored_at", doc.alias("doc"))
+    parsed = files.select("file_name", "stored_at", F.trim(F.col("body")).alias("text"), doc.alias("doc"))
     cid = F.expr("try_variant_get(doc, '$.component.id', 'string')")
-    return parsed.select("file_name", "stored_at", F.when(cid.isNotNull(), F.col("doc")).alias("doc"), cid.alias("detail_component_id"))
+    reason = (
+        F.when(cid.isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("text") == "", F.lit("empty"))
+        .when(F.col("doc").isNull(), F.lit("not JSON"))
+        .when(~F.expr("schema_of_variant(doc)").startswith("OBJECT"), F.lit("not an object"))
+        .otherwise(F.lit("no component id"))
+    )
+    return parsed.select(
+        "file_name",
+        "stored_at",
+        F.when(cid.isNotNull(), F.col("doc")).alias("doc"),
+        cid.alias("detail_component_id"),
+        reason.alias("reason"),
+    )
 
 
 def quarantine(documents: DataFrame) -> DataFrame:
-    """Stored '.json' files whose body is not a valid detail document."""
-    return documents.where(F.col("detail_component_id").isNull()).select(
-        "file_name", F.lit("not a detail document").alias("reason")
-    )
+    """Stored '.json' files whose body is not a valid detail document, with
+    the reason: empty, not JSON, not an object, or no component id."""
+    return documents.where(F.col("detail_component_id").isNull()).select("file_name", "reason")
 
 
 def installation_elements(documents: DataFrame) -> DataFrame:

@@ -77,3 +77,18 @@ def test_renamed_type_replaces_every_old_file(spark):
     cp, ip = payloads(spark, ok_ids=["a"])
     state = refresh.apply_refresh(stored(spark, names), plan, refresh.paired_payloads(cp, ip))
     assert [r.file_name for r in state.collect()] == ["a--chain--RETIRED.json"]
+
+
+def test_quarantine_reasons(spark):
+    # Bodies below are made up for the test, including the broken ones.
+    bodies = [
+        ("ok--a.json", '{"component": {"id": "a"}, "installations": []}'),
+        ("empty--a.json", "  "),
+        ("cut--a.json", '{"component": {"id": "a"'),
+        ("list--a.json", "[1, 2]"),
+        ("noid--a.json", '{"component": {"name": "x"}}'),
+        ("skip--a.txt", "ignored"),
+    ]
+    df = spark.createDataFrame([(n, T0, b) for n, b in bodies], "file_name string, stored_at timestamp, body string")
+    got = {r.file_name: r.reason for r in details.quarantine(details.parse_documents(df)).collect()}
+    assert got == {"empty--a.json": "empty", "cut--a.json": "not JSON", "list--a.json": "not an object", "noid--a.json": "no component id"}
