@@ -12,7 +12,9 @@ from cranklog.llm.near_duplicates import near_duplicates
 from cranklog.llm.pieces import sampled_pieces, spelled_text
 from cranklog.llm.quality import QualityModel, fit_quality, quality_score
 from cranklog.llm.repeated_spans import remove_repeated_spans
-from cranklog.llm.shared import in_fold
+from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
+from cranklog.llm.shared import in_fold, share
+from cranklog.llm.suffix_tree import score_texts
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -53,6 +55,33 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a suffix tree and under plain
+    word counts, both learned from four of five folds."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 1)
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "scored.*")
+
+
+def quality_rules(spark: SparkSession, root: str, trusted_rows: int = 10_000) -> DataFrame:
+    """Counts and verdict for every document.
+
+    The corpus side of the log ratio is counted over all documents, the
+    trusted side over about ``trusted_rows`` of those marked as good.
+    """
+    docs = table(spark, root, "documents")
+    labels = table(spark, root, "labels").where("quality = 1")
+    part = min(1.0, trusted_rows / max(1, labels.count()))
+    trusted = labelled_good(docs.where(share(F.col("doc_id"), part, 9)), labels, F.lit(True))
+    ratio = log_ratio(gram_counts(trusted), gram_counts(docs))
+    measured = docs.select("doc_id", text_measures(F.col("text"), ratio).alias("m")).select("doc_id", "m.*")
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return measured.select(
+        "doc_id", *COUNTS, failed.alias("base_failed"), (~failed & (F.col("log_ratio") >= THRESHOLD)).alias("kept"), "log_ratio"
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose word 5-grams overlap by three quarters."""
     return near_duplicates(table(spark, root, "documents"))
