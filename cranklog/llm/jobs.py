@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cranklog.llm.archives import archive_pages
 from cranklog.llm.mixing import mix_sources
 from cranklog.llm.near_duplicates import near_duplicates
+from cranklog.llm.nearest import nearest_neighbours
 from cranklog.llm.pieces import sampled_pieces, spelled_text
 from cranklog.llm.quality import QualityModel, fit_quality, quality_score
 from cranklog.llm.repeated_spans import remove_repeated_spans
 from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
 from cranklog.llm.shared import in_fold, share
 from cranklog.llm.suffix_tree import score_texts
+from cranklog.session import fresh_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -104,3 +107,14 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     model = piece_model()
     encoded = table(spark, root, "documents").select("doc_id", sampled_pieces(F.col("doc_id"), F.col("text"), model).alias("pieces"))
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", spelled_text(F.col("pieces"), model).alias("text"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth embedding."""
+    vectors = table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder and list what they hold."""
+    return archive_pages(table(spark, root, "pages"), fresh_path(spark, "archives"))

@@ -10,7 +10,7 @@ over hash ranges (suffix filter), then in full.
 
 Texts with equal sets are one class and take part once.  A family of thousands
 of near copies shares most prefix grams, so its pairs are not listed either:
-every text is first compared with a few centres of each gram it shares, and
+every text is first compared with one centre of each gram it shares, and
 afterwards only texts whose groups are still apart are compared.
 """
 
@@ -30,8 +30,6 @@ from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, termina
 #: Grams that share a counter rank alike, which costs time but no result.
 COUNTERS = 1 << 20
 SLICES = 16
-#: Centres that every text is compared with per shared gram in the first round.
-CENTRES = 3
 
 
 def gram_sets(block: Block, size: int) -> Iterator[np.ndarray]:
@@ -200,14 +198,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     documents = described.where("slice IS NULL").select("doc_id", "grams", "class")
     classes = saved(documents.where("grams > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
 
-    entries = _prefixes(docs, size, percent, _gram_counters(described)).repartition("gram")
-    shared = entries.groupBy("gram").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    lists = saved_table(entries.join(shared.select("gram"), "gram").select("gram", F.struct("class", "n", "pos").alias("e")).distinct())
+    entries = saved_table(_prefixes(docs, size, percent, _gram_counters(described)))
+    shared = entries.groupBy("gram").count().where("count > 1").select("gram")
+    lists = entries.join(shared, "gram").select("gram", F.struct("class", "n", "pos").alias("e")).distinct()
+    lists = saved_table(lists)
 
-    centres = lists.groupBy("gram").agg(
-        F.array_distinct(F.array(*(F.min(F.struct(F.xxhash64("e.class", F.lit(i)).alias("h"), "e"))["e"] for i in range(CENTRES)))).alias("c")
-    )
-    near = lists.join(centres, "gram").select("e", F.explode("c").alias("c")).where("e.class != c.class").where(_may_link(percent, "e", "c"))
+    centres = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("e.class").alias("order"), "e"))["e"].alias("c"))
+    near = lists.join(centres, "gram").where("e.class != c.class").where(_may_link(percent, "e", "c"))
     tried = saved(near.select(F.least("e.class", "c.class").alias("a"), F.greatest("e.class", "c.class").alias("b")).distinct())
     links = saved(_verify(tried, _sets_of(classes, tried, docs, size), percent))
     roots = connected(links)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cranklog.llm.shared import saved, saved_table
 from cranklog.llm.textscan import Block, RangeHash, blocks, signed, terminated
 
-DEPTH = 6
+DEPTH = 5
 LEAST_SHARE = 4e-6
 #: Least log-likelihood gain (nats, over the whole corpus) of a kept context.
 LEAST_GAIN = 5.0
