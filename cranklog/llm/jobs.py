@@ -13,6 +13,7 @@ from cranklog.llm.near_duplicates import near_duplicates
 from cranklog.llm.nearest import nearest_neighbours
 from cranklog.llm.pieces import sampled_pieces, spelled_text
 from cranklog.llm.quality import QualityModel, fit_quality, quality_score
+from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
 from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
 from cranklog.llm.shared import in_fold, share
@@ -118,3 +119,10 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages as WARC files in the shared folder and list what they hold."""
     return archive_pages(table(spark, root, "pages"), fresh_path(spark, "archives"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What repeated strings of 400 bytes take from every document, and the
+    SHA-256 of what is left."""
+    cut = remove_repeated_bytes(table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
