@@ -10,8 +10,9 @@ over hash ranges (suffix filter), then in full.
 
 Texts with equal sets are one class and take part once.  A family of thousands
 of near copies shares most prefix grams, so its pairs are not listed either:
-every text is first compared with one centre of each gram it shares, and
-afterwards only texts whose groups are still apart are compared.
+every text is first compared with one centre of each gram it shares.  Texts
+whose groups are still apart meet a few more centres if they are many, and
+then each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, termina
 #: Grams that share a counter rank alike, which costs time but no result.
 COUNTERS = 1 << 20
 SLICES = 16
+#: Texts of a gram that are still apart are compared with each other once that
+#: takes at most so many pairs per entry, or after so many common centres.
+FEW = 64
+CENTRES = 3
 
 
 def gram_sets(block: Block, size: int) -> Iterator[np.ndarray]:
@@ -184,6 +189,35 @@ def _sets_of(classes: DataFrame, pairs: DataFrame, docs: DataFrame, size: int) -
     return saved_table(texts.mapInArrow(compute, "class long, grams binary"))
 
 
+def _still_apart(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries of the grams whose texts are not all in one group, with their
+    group and the gram's largest group: (gram, e, root, main)."""
+    placed = lists.join(roots, F.col("e.class") == F.col("node"), "left").select("gram", "e", F.coalesce("root", "e.class").alias("root"))
+    split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"))
+    return saved_table(placed.join(split.where("low < high").select("gram", "main"), "gram"))
+
+
+def _with_centres(apart: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of one entry per gram, another one each turn, with those of
+    other groups."""
+    centre = apart.groupBy("gram").agg(F.min(F.struct(F.xxhash64("e.class", F.lit(turn)).alias("order"), "e", "root")).alias("c"))
+    near = apart.join(centre, "gram").where("root != c.root").select("e", F.col("c.e").alias("c")).where(_may_link(percent, "e", "c"))
+    return near.select(F.least("e.class", "c.class").alias("a"), F.greatest("e.class", "c.class").alias("b"))
+
+
+def _with_each_other(apart: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of entries of a gram that are in different groups."""
+    left, right = apart.where("root != main").alias("l"), apart.alias("r")
+    joined = left.join(
+        right,
+        (F.col("l.gram") == F.col("r.gram"))
+        & (F.col("l.root") != F.col("r.root"))
+        & ((F.col("r.root") == F.col("r.main")) | (F.col("l.e.class") < F.col("r.e.class")))
+        & _may_link(percent, "l.e", "r.e"),
+    )
+    return joined.select(F.least("l.e.class", "r.e.class").alias("a"), F.greatest("l.e.class", "r.e.class").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """Group texts whose gram sets have a Jaccard similarity of ``percent``.
 
@@ -203,29 +237,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     lists = entries.join(shared, "gram").select("gram", F.struct("class", "n", "pos").alias("e")).distinct()
     lists = saved_table(lists)
 
-    centres = lists.groupBy("gram").agg(F.min(F.struct(F.xxhash64("e.class").alias("order"), "e"))["e"].alias("c"))
-    near = lists.join(centres, "gram").where("e.class != c.class").where(_may_link(percent, "e", "c"))
-    tried = saved(near.select(F.least("e.class", "c.class").alias("a"), F.greatest("e.class", "c.class").alias("b")).distinct())
-    links = saved(_verify(tried, _sets_of(classes, tried, docs, size), percent))
-    roots = connected(links)
-
-    placed = lists.join(roots.toDF("node", "root"), F.col("e.class") == F.col("node"), "left").select(
-        "gram", "e", F.coalesce("root", "e.class").alias("root")
-    )
-    open_lists = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root").alias("main")).where("low < high")
-    apart = saved_table(placed.join(open_lists.select("gram", "main"), "gram"))
-    left, right = apart.where("root != main").alias("l"), apart.alias("r")
-    rest = left.join(
-        right,
-        (F.col("l.gram") == F.col("r.gram"))
-        & (F.col("l.root") != F.col("r.root"))
-        & ((F.col("r.root") == F.col("r.main")) | (F.col("l.e.class") < F.col("r.e.class")))
-        & _may_link(percent, "l.e", "r.e"),
-    ).select(F.least("l.e.class", "r.e.class").alias("a"), F.greatest("l.e.class", "r.e.class").alias("b"))
-    rest = saved(rest.distinct().join(tried, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        links = saved(links.union(_verify(rest, _sets_of(classes, rest, docs, size), percent)))
-        roots = connected(links)
+    links = saved(lists.select(F.col("e.class").alias("a"), F.col("e.class").alias("b")).limit(0))
+    tried, roots, turn, more = links, links.toDF("node", "root"), 0, True
+    while more:
+        apart = _still_apart(lists, roots)
+        rows, left = apart.groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("main")).alias("m")).agg(
+            F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.col("m") * F.col("n")), F.lit(0))
+        ).first()
+        more = turn == 0 or (turn < CENTRES and left > FEW * rows)
+        pairs = _with_centres(apart, turn, percent) if more else _with_each_other(apart, percent)
+        pairs = saved(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+        new = saved(_verify(pairs, _sets_of(classes, pairs, docs, size), percent))
+        found, turn = new.count(), turn + 1
+        links, tried = links.union(new), tried.union(pairs)
+        if found:
+            roots = connected(links)
 
     grouped = classes.join(roots, classes["class"] == roots["node"]).select("class", "root", "doc_id")
     named = grouped.join(grouped.groupBy("root").agg(F.min("doc_id").alias("component")), "root").select("class", "component")
