@@ -32,7 +32,7 @@ def plain_share(text: Column) -> Column:
     """Quality weight of a document: the share of its characters that are not
     markup or shouting signs, at least 0.05; 1 for an empty or NULL text."""
     signs = "#*$%&|<>!"
-    left = F.length(F.translate(text, signs, "")) / F.length(text)
+    left = F.try_divide(F.length(F.translate(text, signs, "")), F.length(text))
     return F.greatest(F.coalesce(left, F.lit(1.0)), F.lit(0.05))
 
 

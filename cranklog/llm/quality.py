@@ -128,7 +128,7 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
 
 def _feature_rows(texts: DataFrame) -> np.ndarray:
-    """Features of a bounded sample of texts, on the driver."""
+    """Features of a bounded sample of texts, shuffled, on the driver."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +138,8 @@ def _feature_rows(texts: DataFrame) -> np.ndarray:
 
     table = texts.select(terminated(F.col("text")).alias("text")).mapInArrow(compute, "f binary").toArrow()
     raw = b"".join(table.column(0).to_pylist())
-    return np.frombuffer(raw, np.float16).reshape(-1, WIDTH).astype(np.float32)
+    rows = np.frombuffer(raw, np.float16).reshape(-1, WIDTH).astype(np.float32)
+    return rows[np.random.default_rng(0).permutation(len(rows))]
 
 
 def fit_quality(good: DataFrame, unlabelled: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel | None:
