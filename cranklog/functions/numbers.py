@@ -27,7 +27,8 @@ def half_up_div(numerator, denominator) -> Column:
     n = _col(numerator).cast("decimal(38,0)")
     d = _col(denominator).cast("decimal(38,0)") if isinstance(denominator, (str, Column)) else F.lit(denominator).cast("decimal(38,0)")
     magnitude = (F.abs(n) * 2 + d).cast("decimal(38,0)")
-    quotient = F.floor(magnitude / (d * 2)).cast("long")
+    # taking off the remainder first keeps the decimal division exact
+    quotient = ((magnitude - magnitude % (d * 2)) / (d * 2)).cast("long")
     return F.when(d > 0, F.signum(n).cast("long") * quotient)
 
 

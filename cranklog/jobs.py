@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cranklog.functions.text import fold_type
 from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, refresh, reports, runs
 from cranklog.plans import convert, export, history_state, ingest, refresh_state
 from cranklog.session import checkpoint_dir, fresh_path
@@ -22,10 +23,16 @@ from cranklog.streaming import fleet_streams
 
 
 class Fleet:
-    """Shared intermediate tables of one root folder."""
+    """Shared intermediate tables of one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``placed=False`` leaves out which bike and parent listed components belong
+    to, for jobs that do not report it: finding that out searches the whole
+    installation hierarchy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, placed: bool = True):
         self.spark = spark
+        self.placed = placed
         self.tables = open_tables(spark, root)
 
     # Runs and landed rows -------------------------------------------------
@@ -93,7 +100,8 @@ class Fleet:
 
     @cached_property
     def components(self) -> DataFrame:
-        return normalize.components(self.landed_bikes, self.landed_components, self.resolved, self.parents)
+        hierarchy_ = (self.resolved, self.parents) if self.placed else ()
+        return normalize.components(self.landed_bikes, self.landed_components, *hierarchy_)
 
     @cached_property
     def first_installed(self) -> DataFrame:
@@ -294,28 +302,28 @@ def net_usage_job(spark: SparkSession, root: str) -> DataFrame:
 
 def facet_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows per status and per type over the fleet's current components."""
-    return reports.facet_counts(Fleet(spark, root).chosen_components)
+    return reports.facet_counts(Fleet(spark, root, placed=False).chosen_components)
 
 
 def account_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Fleet size per account in its chosen run."""
-    f = Fleet(spark, root)
+    f = Fleet(spark, root, placed=False)
     return reports.account_summary(f.chosen, f.bikes, f.components, f.bike_usage)
 
 
 def monthly_retirements_job(spark: SparkSession, root: str) -> DataFrame:
     """Retirements per calendar month and type across the fleet."""
-    return reports.monthly_retirements(Fleet(spark, root).chosen_components)
+    return reports.monthly_retirements(Fleet(spark, root, placed=False).chosen_components)
 
 
 def retirement_km_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Exact median, 90th percentile and maximum distance at retirement per type."""
-    return reports.retirement_km_percentiles(reports.retired_distances(Fleet(spark, root).chosen_summary))
+    return reports.retirement_km_percentiles(reports.retired_distances(Fleet(spark, root, placed=False).chosen_summary))
 
 
 def approx_retirement_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of distance at retirement per type."""
-    return reports.approx_retirement_quantiles(reports.retired_distances(Fleet(spark, root).chosen_summary))
+    return reports.approx_retirement_quantiles(reports.retired_distances(Fleet(spark, root, placed=False).chosen_summary))
 
 
 def approx_distinct_components_job(spark: SparkSession, root: str) -> DataFrame:
@@ -330,19 +338,35 @@ def top_accounts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def service_life_job(spark: SparkSession, root: str) -> DataFrame:
     """Days from first installation to retirement of each retired component."""
-    return Fleet(spark, root).service_life
+    return Fleet(spark, root, placed=False).service_life
 
 
 def wear_rate_fit_job(spark: SparkSession, root: str) -> DataFrame:
     """Per type, a least-squares line of distance at retirement on days of service."""
-    return reports.wear_rate_fit(Fleet(spark, root).service_life)
+    return reports.wear_rate_fit(Fleet(spark, root, placed=False).service_life)
 
 
 def retirement_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Predicted distance at retirement of each installed component."""
+    f = Fleet(spark, root, placed=False)
+    return reports.retirement_forecast(f.chosen_summary, f.service_life)
+
+
+def net_lifetime_analysis_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lifetime report over usage accrued in the app."""
     f = Fleet(spark, root)
-    life = f.service_life
-    return reports.retirement_forecast(f.chosen_summary, reports.wear_rate_fit(life), life)
+    return reports.lifetime_analysis(reports.with_net_usage(f.summary_rows, f.usage))
+
+
+def type_folded_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
+    """The lifetime report with spelling variants of a type in one group."""
+    return reports.lifetime_analysis(Fleet(spark, root).summary_rows.withColumn("type", fold_type("type")))
+
+
+def wear_by_ride_tag_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distance at retirement per type, split by the riding a part saw."""
+    f = Fleet(spark, root, placed=False)
+    return reports.wear_by_ride_tag(f.chosen_summary, f.elements)
 
 
 def installation_spans_job(spark: SparkSession, root: str) -> DataFrame:
@@ -362,7 +386,7 @@ def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_aging_job(spark: SparkSession, root: str) -> DataFrame:
     """Idle time of each not-installed component since its last removal."""
-    f = Fleet(spark, root)
+    f = Fleet(spark, root, placed=False)
     return intervals.inventory_aging(f.chosen_components, f.chosen, f.spans)
 
 
@@ -505,7 +529,7 @@ def _base_tables(f: Fleet) -> dict[str, DataFrame]:
 
 def load_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows each conversion loads and writes, per complete run and table."""
-    f = Fleet(spark, root)
+    f = Fleet(spark, root, placed=False)
     return convert.load_counts(f.complete, _base_tables(f), f.installations, f.documents)
 
 

@@ -76,9 +76,8 @@ def overlapping_installations(spans: DataFrame, bucket_days: int = DEFAULT_BUCKE
         F.floor(F.unix_micros("added") / width).alias("b0"),
         F.floor(F.unix_micros(F.when(F.col("open"), F.col("last_added")).otherwise(F.col("removed"))) / width).alias("b1"),
     )
-    listed = b.where(F.col("b1") >= F.col("b0")).select(
-        "component_id", "id", "added", "end", F.explode(F.sequence("b0", "b1")).alias("bucket")
-    )
+    # an interval that ends before it starts can only overlap at its start
+    listed = b.select("component_id", "id", "added", "end", F.explode(F.sequence("b0", F.greatest("b0", "b1"))).alias("bucket"))
     a = listed.select("component_id", "bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "added", "end")])
     c = listed.select("component_id", "bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "added", "end")])
     j = a.join(c, ["component_id", "bucket"]).where(

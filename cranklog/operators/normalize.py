@@ -181,8 +181,8 @@ def component_usage(landed_bikes: DataFrame, landed_components: DataFrame) -> Da
 def components(
     landed_bikes: DataFrame,
     landed_components: DataFrame,
-    resolved: DataFrame,
-    parents: DataFrame,
+    resolved: DataFrame | None = None,
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """The components table of every run.
 
@@ -190,7 +190,8 @@ def components(
     retired and not-installed list row follows with its list as status.  An
     embedded winner sits on its enclosing bike with no parent; every other row
     takes its bike from ``resolved`` (component_id, bike_id) and its parent
-    from ``parents`` (component_id, parent_component_id).
+    from ``parents`` (component_id, parent_component_id).  Without these two,
+    both columns are NULL in such rows.
     """
     occ = installed_occurrences(landed_bikes, landed_components).select(
         "run_id", "id", "name", "type", "notes", "user_id", F.lit("installed").alias("status"), "enclosing_bike_id", "source", "retired_at"
@@ -208,9 +209,12 @@ def components(
         "retired_at",
     )
     rows = occ.unionByName(inactive)
-    r = resolved.select(F.col("component_id").alias("id"), F.col("bike_id").alias("resolved_bike_id"))
-    p = parents.select(F.col("component_id").alias("id"), F.col("parent_component_id").alias("first_parent_id"))
-    joined = rows.join(r, "id", "left").join(p, "id", "left")
+    joined = rows
+    for placed, column, name in ((resolved, "bike_id", "resolved_bike_id"), (parents, "parent_component_id", "first_parent_id")):
+        if placed is None:
+            joined = joined.withColumn(name, F.lit(None).cast("string"))
+        else:
+            joined = joined.join(placed.select(F.col("component_id").alias("id"), F.col(column).alias(name)), "id", "left")
     embedded = F.col("source") == EMBEDDED
     return joined.select(
         "run_id",

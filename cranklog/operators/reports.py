@@ -281,28 +281,67 @@ def wear_rate_fit(life: DataFrame) -> DataFrame:
     )
 
 
-def retirement_forecast(rows: DataFrame, fits: DataFrame, life: DataFrame, now: Column | None = None) -> DataFrame:
+def retirement_forecast(rows: DataFrame, life: DataFrame) -> DataFrame:
     """Predicted distance at retirement for every installed component.
 
-    The expected service days of a type are the mean days of its retired
-    components; the wear-rate line of the type turns them into a distance.
-    Types without a line fall back to the mean distance at retirement.
-    ``remaining_km`` is the prediction minus the distance already ridden.
+    The prediction is the mean distance at retirement of those retired
+    components of the type that went further than this one has, so it is never
+    below the distance ridden.  A component that outlasted all of them is due
+    now.  Distances are compared by whole km, which keeps the running sums per
+    type to one row per km.  ``retired_n`` counts the components compared with.
     """
-    typ = life.where(F.col("distance_km").isNotNull()).groupBy("type").agg(
-        F.avg("days").alias("mean_days"), F.avg("distance_km").alias("mean_km"), F.count(F.lit(1)).alias("retired_n")
+    inst = rows.where(F.col("status") == "installed").select(
+        "run_id", F.col("id").alias("component_id"), "user_id", "type", scaled("km_c").alias("distance_km"),
+        F.floor(F.coalesce("km_c", F.lit(0)) / 100).alias("km"),
     )
-    model = typ.join(fits.select("type", "slope_km_per_day", "intercept_km"), "type", "left")
-    predicted = F.coalesce(F.col("intercept_km") + F.col("slope_km_per_day") * F.col("mean_days"), F.col("mean_km"))
-    inst = rows.where(F.col("status") == "installed").select("run_id", F.col("id").alias("component_id"), "user_id", "type", "km_c")
-    j = inst.join(model, "type", "left")
-    return j.select(
+    retired = life.where(F.col("distance_km").isNotNull()).select("type", F.floor("distance_km").alias("km"), "distance_km")
+    grid = (
+        retired.groupBy("type", "km").agg(F.count(F.lit(1)).alias("n"), F.sum("distance_km").alias("total"))
+        .unionByName(inst.select("type", "km", F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("total")).distinct())
+        .groupBy("type", "km").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    further = Window.partitionBy("type").orderBy(F.col("km").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = grid.select(
+        "type", "km", F.coalesce(F.sum("n").over(further), F.lit(0)).alias("retired_n"), F.sum("total").over(further).alias("total")
+    )
+    ridden = F.coalesce("distance_km", F.lit(0.0))
+    predicted = F.when(F.col("retired_n") > 0, F.greatest(F.col("total") / F.col("retired_n"), ridden)).otherwise(ridden)
+    return inst.join(ahead, ["type", "km"], "left").select(
         "run_id",
         "component_id",
         "user_id",
         "type",
-        scaled("km_c").alias("distance_km"),
+        "distance_km",
         "retired_n",
         predicted.alias("predicted_km_at_retirement"),
-        (predicted - scaled("km_c")).alias("remaining_km"),
+        (predicted - ridden).alias("remaining_km"),
+    )
+
+
+def with_net_usage(rows: DataFrame, usage: DataFrame) -> DataFrame:
+    """Summary rows whose usage is current minus initial usage, on exact
+    decimal values; NULL for a component without current usage."""
+    fields = {"rides": "long", "distance": "decimal(38,9)", "moving_time": "long"}
+    cur, ini = (
+        usage.where(F.col("usage_type") == kind).select("run_id", F.col("component_id").alias("id"), *(F.col(c).cast(t).alias(f"{kind}_{c}") for c, t in fields.items()))
+        for kind in ("current", "initial")
+    )
+    net = {c: F.col(f"current_{c}") - F.coalesce(F.col(f"initial_{c}"), F.lit(0).cast(t)) for c, t in fields.items()}
+    nets = cur.join(ini, ["run_id", "id"], "left").select(
+        "run_id", "id", net["rides"].alias("rides"), km_hundredths(net["distance"]).alias("km_c"), hours_hundredths(net["moving_time"]).alias("h_c")
+    )
+    return rows.drop("rides", "km_c", "h_c").join(nets, ["run_id", "id"], "left")
+
+
+def wear_by_ride_tag(rows: DataFrame, elements: DataFrame) -> DataFrame:
+    """Distance at retirement per type and ride tag of the installations that a
+    component served on; a component counts under each of its tags, or under
+    NULL without any."""
+    tags = elements.select(F.col("component_id").alias("id"), F.explode("ride_tags").alias("tag")).where(F.col("tag").isNotNull()).distinct()
+    retired = rows.where((F.col("status") == "retired") & F.col("km_c").isNotNull()).select("id", "type", "km_c")
+    return retired.join(tags, "id", "left").groupBy("type", "tag").agg(
+        F.count(F.lit(1)).alias("components"),
+        avg_half_up("km_c").alias("avg_km"),
+        scaled(F.min("km_c")).alias("min_km"),
+        scaled(F.max("km_c")).alias("max_km"),
     )

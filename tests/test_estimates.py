@@ -46,7 +46,7 @@ def test_forecast_beats_fleet_mean_on_held_out_components(spark, data_dir):
     life = f.service_life.where(F.col("distance_km").isNotNull()).withColumn("fold", F.abs(F.hash("component_id")) % 5)
     train, test = life.where(F.col("fold") != 0), life.where(F.col("fold") == 0)
     summary = test.select(F.lit(0).alias("run_id"), F.col("component_id").alias("id"), "user_id", "type", F.lit("installed").alias("status"), F.lit(0).alias("km_c"))
-    forecast = reports.retirement_forecast(summary, reports.wear_rate_fit(train), train)
+    forecast = reports.retirement_forecast(summary, train)
     pred = forecast.select(F.col("component_id"), "predicted_km_at_retirement").join(test.select("component_id", "distance_km"), "component_id")
     fleet_mean = train.agg(F.avg("distance_km")).first()[0]
     rows = [r for r in pred.collect() if r.predicted_km_at_retirement is not None]
@@ -54,3 +54,19 @@ def test_forecast_beats_fleet_mean_on_held_out_components(spark, data_dir):
     model_err = sum(abs(r.predicted_km_at_retirement - r.distance_km) for r in rows) / len(rows)
     naive_err = sum(abs(fleet_mean - r.distance_km) for r in rows) / len(rows)
     assert model_err < naive_err
+
+
+def test_forecast_is_never_below_the_distance_ridden(spark, data_dir):
+    forecast = jobs.retirement_forecast_job(spark, str(data_dir / "sf0.001"))
+    assert forecast.count() > 50
+    assert forecast.where("remaining_km < 0").count() == 0
+    assert forecast.select("predicted_km_at_retirement").distinct().count() > 50
+
+
+def test_variant_reports_count_every_component(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    total = jobs.lifetime_analysis_job(spark, root).agg(F.sum("total_components"), F.sum("retired_count")).first()
+    for job in (jobs.type_folded_lifetime_job, jobs.net_lifetime_analysis_job):
+        assert job(spark, root).agg(F.sum("total_components"), F.sum("retired_count")).first() == total
+    wear = jobs.wear_by_ride_tag_job(spark, root)
+    assert wear.where("min_km > avg_km OR avg_km > max_km OR components < 1").count() == 0 and wear.count() > 5

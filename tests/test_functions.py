@@ -45,3 +45,8 @@ def test_type_text(spark):
     rows = df.select(fold_type("t").alias("f"), safe_type("t").alias("s")).collect()
     assert [(r.f, r.s) for r in rows] == [("brake pad", "-Brake--Pad\t"), ("cable/housing", "cable-housing"), ("tire", "tire-")]
     assert df.select(F.count("*")).collect()[0][0] == 3
+
+
+def test_division_of_large_numbers_rounds_exactly(spark):
+    row = spark.range(1).select(half_up_div(F.lit(5_000_000), F.lit(10_000_001)), half_up_div(F.lit(5_000_001), F.lit(10_000_001)), half_up_div(F.lit(-5), F.lit(2)))
+    assert tuple(row.first()) == (0, 1, -3)
