@@ -105,6 +105,12 @@ def write_whole(pages: DataFrame, folder: str) -> DataFrame:
     return saved(pages.select("page_id", "url", "html", "refers_to").mapInArrow(write, "path string"))
 
 
+def _one_task_each(files: DataFrame) -> DataFrame:
+    """Deal out paths over as many tasks as there are files.  Without a number
+    Spark would put them together, as a list of paths is small."""
+    return files.repartition(max(1, files.count()))
+
+
 def normalise(files: DataFrame, folder: str) -> DataFrame:
     """Rewrite archives with a gzip member per record and a sidecar index."""
 
@@ -129,7 +135,7 @@ def normalise(files: DataFrame, folder: str) -> DataFrame:
                         at += len(member)
                 yield pa.RecordBatch.from_arrays([pa.array([path])], ["path"])
 
-    return saved(files.repartition("path").mapInArrow(rewrite, "path string"))
+    return saved(_one_task_each(files).mapInArrow(rewrite, "path string"))
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
@@ -162,7 +168,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return files.repartition("path").mapInArrow(
+    return _one_task_each(files).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
 
