@@ -136,10 +136,16 @@ def test_rule_counts_of_a_known_text(spark):
     assert tuple(row[0]) == (18, 20, 2, 1, 16, 0.0) and tuple(row[1]) == (0, 0, 0, 0, 0, 0.0)
 
 
-def test_tree_beats_word_counts_on_unseen_texts(spark):
+def test_tree_uses_the_words_before(spark):
+    """Made-up texts in which a word starts with the last letter of the one
+    before, which word counts cannot know."""
     draw = random.Random(4)
-    languages = ["ka to mi re su lo ne vi".split(), "ost erk und ilt amp ing urz ech".split()]
-    texts = [(i, " ".join("".join(draw.choices(languages[i % 2], k=5)) for _ in range(60))) for i in range(300)]
+
+    def chain() -> str:
+        letters = draw.choices("abcdefgh", k=61)
+        return " ".join(a + b for a, b in zip(letters, letters[1:]))
+
+    texts = [(i, chain()) for i in range(300)]
     table = spark.createDataFrame([*texts, (1000, None), (1001, "")], "doc_id long, text string")
     got = score_texts(table, table.where("doc_id < 200")).select("doc_id", "scored.*").collect()
     unseen = [r for r in got if 200 <= r.doc_id < 300]
