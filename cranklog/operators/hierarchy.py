@@ -18,11 +18,10 @@ The search is distributed in three steps, each a few joins per round:
    or leads into ``reach``.  Following pointers is the exact search whenever
    the pointer chain ends at a bike without revisiting a component; pointer
    doubling follows all chains at once in log(depth) rounds.
-3. Chains that loop are searched exactly: a frontier of partial paths is
-   expanded level by level along useful edges, pruned against the best
-   answer found so far, and short-cut through any target whose own pointer
-   chain avoids the path.  Every round is a join; no component's edges are
-   gathered in one place.
+3. Components whose chains loop are searched exactly, all at once: each
+   walks one path by joins with the edges, steps back from dead ends, and
+   takes a short cut through any target whose own pointer chain avoids the
+   path.
 
 Each round is checkpointed to the session's reliable checkpoint folder.
 """
@@ -34,8 +33,6 @@ from pyspark.sql import functions as F
 
 from cranklog.session import checkpoint_dir
 
-DEFAULT_MAX_FRONTIER = 50_000_000
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -152,87 +149,66 @@ def follow_pointers(ptr: DataFrame) -> DataFrame:
         state = _checkpoint(settled.unionByName(advanced))
 
 
-def search_loops(
-    e: DataFrame,
-    reaching: DataFrame,
-    chains: DataFrame,
-    max_frontier: int = DEFAULT_MAX_FRONTIER,
-) -> DataFrame:
+def search_loops(e: DataFrame, reaching: DataFrame, chains: DataFrame) -> DataFrame:
     """Exact ordered search for components whose pointer chain loops.
 
-    Returns (node, bike, path) for those that reach a bike.  The partial
-    paths still worth expanding and the best answer per start so far live in
-    one checkpointed table (``kind`` 'open' or 'best'), so each round is one
-    write.  Raises when the open paths grow beyond ``max_frontier`` rows
-    rather than answering from a partial search.
+    Returns (node, bike, path).  Each start walks one path, a step per round:
+    on to the target of its first edge that is neither on the path nor a dead
+    end, or back when there is none, which makes the last component a dead end.
+    Dead ends stay dead: a way out of one that opened up after stepping back
+    would also have been a way out of the component stepped back from.  So
+    every start keeps one row and visits a component at most once, however
+    tangled the installations are.
     """
-    starts = chains.where(F.col("state") == "loop").select("node")
-    useful = (
-        e.where(F.col("bike").isNotNull())
-        .unionByName(e.where(F.col("dst").isNotNull()).join(reaching.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "pos", "bike", "dst"))
-        .withColumnRenamed("src", "at")
-    )
+    starts = _checkpoint(chains.where(F.col("state") == "loop").select(F.col("node").alias("start")))
+    into = e.where(F.col("dst").isNotNull()).join(reaching.withColumnRenamed("node", "dst"), "dst", "left_semi")
+    useful = e.where(F.col("bike").isNotNull()).unionByName(into).withColumnRenamed("src", "at")
     done = chains.where(F.col("state") == "done").select(
         F.col("node").alias("dst"), F.col("bike").alias("d_bike"), F.col("path").alias("d_path")
     )
-    seq_type = "array<struct<file_name:string,ordinal:int>>"
-    state = _checkpoint(
-        starts.select(
-            F.lit("open").alias("kind"),
-            F.col("node").alias("start"),
-            F.col("node").alias("at"),
-            F.array().cast(seq_type).alias("seq"),
-            F.array(F.col("node")).alias("path"),
-            F.lit(None).cast("string").alias("bike"),
-        )
+    walks = starts.select(
+        "start", F.array("start").alias("path"), F.array().cast("array<string>").alias("dead"), F.lit(None).cast("string").alias("bike")
     )
-    columns = state.columns
-    while True:
-        size = state.where(F.col("kind") == "open").count()
-        if size == 0:
-            break
-        if size > max_frontier:
-            raise RuntimeError(f"ordered hierarchy search frontier reached {size} partial paths; raise max_frontier")
-        frontier = state.where(F.col("kind") == "open").drop("kind", "bike")
-        step = frontier.join(useful, "at").select("start", F.concat("seq", F.array("pos")).alias("seq"), "path", "bike", "dst")
-        on_path = F.array_contains(F.col("path"), F.col("dst"))
-        step = step.where(F.col("bike").isNotNull() | ~on_path).join(done, "dst", "left")
-        shortcut = F.col("d_bike").isNotNull() & ~F.arrays_overlap(F.col("path"), F.col("d_path"))
-        found = step.where(F.col("bike").isNotNull() | shortcut).select(
-            "start",
-            "seq",
-            F.coalesce(F.col("bike"), F.col("d_bike")).alias("bike"),
-            F.when(F.col("bike").isNotNull(), F.col("path")).otherwise(F.concat("path", "d_path")).alias("path"),
-        )
-        previous = state.where(F.col("kind") == "best").select("start", "seq", "bike", "path")
-        best = (
-            previous.unionByName(found)
+    if starts.isEmpty():
+        return walks.select(F.col("start").alias("node"), "bike", "path")
+    useful = _checkpoint(useful.join(done, "dst", "left"))
+    walks = _checkpoint(walks)
+    while not walks.where(F.col("bike").isNull()).isEmpty():
+        open_ = walks.where(F.col("bike").isNull()).select("start", "path", "dead", F.element_at("path", -1).alias("at"))
+        free = ~F.array_contains("path", F.col("dst")) & ~F.array_contains("dead", F.col("dst"))
+        step = (
+            open_.join(useful, "at", "left")
             .groupBy("start")
-            .agg(F.min_by(F.struct("seq", "bike", "path"), F.col("seq")).alias("b"))
-            .select(F.lit("best").alias("kind"), "start", F.lit(None).cast("string").alias("at"), "b.seq", "b.path", "b.bike")
-        )
-        grow = step.where(F.col("bike").isNull() & ~shortcut).select(
-            "start", F.col("dst").alias("at"), "seq", F.concat("path", F.array("dst")).alias("path")
+            .agg(
+                F.any_value("path").alias("path"),
+                F.any_value("dead").alias("dead"),
+                F.min_by(F.struct("bike", "dst", "d_bike", "d_path"), F.when(F.col("bike").isNotNull() | free, F.col("pos"))).alias("n"),
+            )
         )
-        bound = best.select("start", F.col("seq").alias("best_seq"))
-        still_open = (
-            grow.join(bound, "start", "left")
-            .where(F.col("best_seq").isNull() | (F.col("seq") < F.col("best_seq")))
-            .select(F.lit("open").alias("kind"), "start", "at", "seq", "path", F.lit(None).cast("string").alias("bike"))
+        clear = F.col("n.d_bike").isNotNull() & ~F.arrays_overlap("path", "n.d_path")
+        back = F.col("n").isNull()
+        moved = step.select(
+            "start",
+            F.when(back, F.slice("path", F.lit(1), F.size("path") - 1))
+            .when(F.col("n.bike").isNotNull(), F.col("path"))
+            .when(clear, F.concat("path", "n.d_path"))
+            .otherwise(F.concat("path", F.array("n.dst")))
+            .alias("path"),
+            F.when(back, F.concat("dead", F.array(F.element_at("path", -1)))).otherwise(F.col("dead")).alias("dead"),
+            F.coalesce("n.bike", F.when(clear, F.col("n.d_bike"))).alias("bike"),
         )
-        state = _checkpoint(best.select(*columns).unionByName(still_open.select(*columns)))
-    answers = state.where(F.col("kind") == "best")
-    return answers.select(F.col("start").alias("node"), "bike", "path")
+        walks = _checkpoint(walks.where(F.col("bike").isNotNull()).unionByName(moved))
+    return walks.select(F.col("start").alias("node"), "bike", "path")
 
 
-def ancestry(installations: DataFrame, max_frontier: int = DEFAULT_MAX_FRONTIER) -> DataFrame:
+def ancestry(installations: DataFrame) -> DataFrame:
     """Resolved chains: (component_id, bike_id, depth, path) for every
     component whose ordered search ends at a bike."""
     e = _checkpoint(edges(installations))
     reaching = reach(e)
     chains = follow_pointers(pointers(e, reaching))
     direct = chains.where(F.col("state") == "done").select("node", "bike", "path")
-    looped = search_loops(e, reaching, chains, max_frontier)
+    looped = search_loops(e, reaching, chains)
     resolved = direct.unionByName(looped)
     return resolved.select(
         F.col("node").alias("component_id"),

@@ -1,11 +1,8 @@
 """Jobs that publish tables: conversion, ingest, refresh, history and export.
 
-Published tables are Parquet folders partitioned by ``run_id`` where they
-hold per-run data.  Writes replace only the partitions of the runs being
-published (dynamic partition overwrite), so a run that is rejected keeps
-its earlier output, and a rerun over the same input writes the same files.
-State that is replaced as a whole (stored details, component history) is
-written as a new numbered version beside the old one; readers take the
-newest complete version, so a stopped run never leaves a half-written state
-behind.
+Nothing published is ever overwritten.  A write goes to a new numbered version,
+and readers take complete versions only, so a stopped job leaves the state
+before it in force and can simply run again.  Per-run tables are published
+together, run by run; state that is replaced as a whole (stored details,
+component history) is one version with everything in it.
 """

@@ -61,28 +61,33 @@ def publish(
 ) -> Published:
     """Publish the runs that pass the key audit under ``root``.
 
-    Failing runs are dropped before anything is written; every write replaces
-    only the partitions of the passing runs.  Returns the published lifetime
-    report, the summary view and the load counts, all read back from storage.
+    Failing runs are dropped before anything is written.  All tables of the
+    passing runs become visible together, when the list of runs is written;
+    runs published before are not written again.  Returns the published
+    lifetime report, the summary view and the load counts, all read back from
+    storage.
     """
     checkpoint_dir(spark)
     passing = complete.join(audit.failing_runs(key_audit), "run_id", "left_anti").select("run_id").checkpoint(eager=True)
     base = {name: df.checkpoint(eager=True) for name, df in base.items()}
-    tables = {}
-    for name in BASE_TABLES:
-        path = storage.publish_runs(spark, f"{root}/{name}", base[name].join(passing, "run_id", "left_semi"), passing)
-        tables[name] = spark.read.schema(base[name].schema).parquet(path)
-    inst_path = storage.write_version(installations, f"{root}/installations")
-    counts = load_counts(complete, base, installations, documents)
-    counts_path = storage.write_version(counts, f"{root}/load_counts")
-
-    inst = spark.read.schema(installations.schema).parquet(inst_path)
-    rows = reports.summary_rows(tables["components"], tables["bikes"], tables["component_usage"], reports.first_installed(inst))
-    rows = rows.join(passing, "run_id", "left_semi")
-    summary = reports.component_summary(rows)
+    version = storage.next_version(spark, f"{root}/{BASE_TABLES[0]}")
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{root}/{name}/v={version}"
+        rows.write.mode("errorifexists").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    fresh = {name: write(name, storage.clustered(base[name].join(passing, "run_id", "left_semi"))) for name in BASE_TABLES}
+    inst = write("installations", installations)
+    counts = write("load_counts", load_counts(complete, base, installations, documents))
+    first = reports.first_installed(inst)
+    lifetime = reports.lifetime_analysis(reports.summary_rows(fresh["components"], fresh["bikes"], fresh["component_usage"], first))
+    write("component_lifetime_analysis", storage.clustered(lifetime))
+    write(storage.RUNS, passing)
+
+    tables = {name: storage.published(spark, root, name, base[name].schema) for name in BASE_TABLES}
+    summary = reports.component_summary(reports.summary_rows(tables["components"], tables["bikes"], tables["component_usage"], first))
     summary.createOrReplaceTempView("component_summary")
-    lifetime = reports.lifetime_analysis(rows)
-    path = storage.publish_runs(spark, f"{root}/component_lifetime_analysis", lifetime, passing)
-    published = spark.read.schema(lifetime.schema).parquet(path)
+    published = storage.published(spark, root, "component_lifetime_analysis", lifetime.schema)
     cols = ["run_id"] + [c for c in lifetime.columns if c != "run_id"]
-    return Published(root, published.select(*cols), summary, spark.read.parquet(counts_path))
+    return Published(root, published.select(*cols), summary, counts)

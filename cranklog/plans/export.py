@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("csv", "json")
 
+#: Quotes inside a value are doubled and values keep their spaces.  An empty
+#: text is written as "", a NULL as \\N.
+CSV = {
+    "header": True, "escape": '"', "nullValue": "\\N", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
 
 def register(tables: dict[str, DataFrame]) -> None:
     """Register each DataFrame as a temporary view under its name."""
@@ -25,7 +32,7 @@ def export(spark: SparkSession, sql: str, path: str, fmt: str = "csv") -> DataFr
     result = spark.sql(sql)
     writer = result.write.mode("errorifexists")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-        return spark.read.schema(result.schema).option("header", True).csv(path)
-    writer.json(path)
+        writer.options(**CSV).csv(path)
+        return spark.read.schema(result.schema).options(multiLine=True, **CSV).csv(path)
+    writer.option("ignoreNullFields", False).json(path)
     return spark.read.schema(result.schema).json(path)

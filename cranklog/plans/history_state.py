@@ -30,8 +30,7 @@ def apply_runs(spark: SparkSession, state_root: str, candidates: DataFrame) -> s
     runs = candidates.select("run_id").distinct()
     if log is not None:
         runs = log.unionByName(runs).distinct()
-    v = storage.versions(spark, state_root)
-    path = f"{state_root}/v={(v[-1] + 1) if v else 0}"
+    path = f"{state_root}/v={storage.next_version(spark, state_root)}"
     merged.write.mode("errorifexists").parquet(f"{path}/state")
     runs.write.mode("errorifexists").parquet(f"{path}/runs")
     _mark_complete(spark, path)

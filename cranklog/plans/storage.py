@@ -1,10 +1,20 @@
-"""Small storage helpers: per-run partitioned tables and numbered versions."""
+"""Small storage helpers: numbered versions of a table, and publications of
+several per-run tables that become visible together.
+
+A publication writes only the runs it brings, as the same version of every
+table, and last of all its list of runs.  Readers take each run from the newest
+version whose list is complete, so a stopped publication is never seen.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The table that lists the runs of each publication.
+RUNS = "published_runs"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -28,20 +38,19 @@ def clustered(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "run_id").sortWithinPartitions("run_id")
 
 
-def publish_runs(spark: SparkSession, root: str, fresh: DataFrame, replaced: DataFrame) -> str:
-    """Write the next version of a per-run table.
+def published(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """A per-run table: every run as its newest complete publication wrote it."""
+    done = versions(spark, f"{root}/{RUNS}")
+    if not done:
+        return spark.createDataFrame([], schema)
 
-    ``fresh`` holds the rows of the runs in ``replaced`` (one column,
-    run_id); rows of every other run are carried over from the newest
-    version, so a run that is not republished keeps its earlier output.
-    Returns the new version's path.
-    """
-    current = latest_version(spark, root)
-    rows = fresh
-    if current is not None:
-        kept = spark.read.schema(fresh.schema).parquet(current).join(replaced, "run_id", "left_anti")
-        rows = fresh.unionByName(kept.select(*fresh.columns))
-    return write_version(clustered(rows), root)
+    def parts(table: str) -> list[str]:
+        return [f"{root}/{table}/v={v}" for v in done]
+
+    newest = spark.read.option("basePath", f"{root}/{RUNS}").parquet(*parts(RUNS)).groupBy("run_id").agg(F.max("v").alias("v"))
+    with_version = T.StructType([*schema.fields, T.StructField("v", T.IntegerType())])
+    rows = spark.read.schema(with_version).option("basePath", f"{root}/{name}").parquet(*parts(name))
+    return rows.join(newest, ["run_id", "v"], "left_semi").select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -51,15 +60,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete versions (those with a _SUCCESS marker) under root."""
+def versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the versions under root: the complete ones (those with a
+    _SUCCESS marker), or all that were ever begun."""
     if not exists(spark, root):
         return []
     p, fs = _fs(spark, root)
     found = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v=") and name[2:].isdigit() and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -70,13 +80,17 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]}" if v else None
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A number that no version under root has, not even a half-written one."""
+    return max(versions(spark, root, complete=False), default=-1) + 1
+
+
 def write_version(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under root and return its path.
 
     The new folder is complete (has _SUCCESS) only after the write finished,
     so readers switch to it atomically.
     """
-    v = versions(df.sparkSession, root)
-    path = f"{root}/v={(v[-1] + 1) if v else 0}"
+    path = f"{root}/v={next_version(df.sparkSession, root)}"
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -180,12 +180,21 @@ def refresh_upsert(
 
 def retirement_feed(spark: SparkSession, complete: DataFrame, component_records_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """One row per component listed retired in a complete run: the earliest
-    such run (started_at, then smaller run_id) and its lowest-position row."""
+    such run (started_at, then smaller run_id) and its lowest-position row.
+
+    The state remembers in which micro-batch its row landed, and only rows of
+    the current one are emitted: a component appears when first seen retired
+    and again only when an earlier row lands.
+    """
     runs = complete.select("run_id", "started_at")
     rows = sinks.source(spark, component_records_path, COMPONENT_RECORDS, files_per_batch).where(F.col("list") == "retired").join(runs, "run_id")
+    rows = rows.withColumn("seen", F.current_timestamp())
     first = rows.groupBy(F.col("id").alias("component_id")).agg(
-        F.min_by(F.struct("run_id", "user_id", "type", "retired_at"), F.struct("started_at", "run_id", "position")).alias("f")
+        F.min_by(
+            F.struct("run_id", "user_id", "type", "retired_at", "seen"), F.struct("started_at", "run_id", "position", "seen")
+        ).alias("f")
     )
+    first = first.where(F.col("f.seen") == F.current_timestamp()).withColumn("f", F.col("f").dropFields("seen"))
     out = sinks.run_updates(first, work, "retirement_feed")
     schema = T.StructType(
         [

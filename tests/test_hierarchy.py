@@ -163,3 +163,19 @@ def test_long_chain_assembly_and_cycle(spark):
     loop = [(f"R{i:04d}", "component", f"R{(i + 1) % m:04d}", "") for i in range(m)]
     cycles = {r.component_id: (r.cycle_group, r.group_size) for r in hierarchy.installation_cycles(frame(spark, loop)).collect()}
     assert cycles == {f"R{i:04d}": ("R0000", m) for i in range(m)}
+
+
+def test_ladder_of_tangled_components(spark):
+    # Two rails with rungs both ways: the number of cycle-free paths doubles with every rung.
+    n = 10
+    edges = []
+    for i in range(n):
+        for rail, other in (("A", "B"), ("B", "A")):
+            edges.append((f"{rail}{i:02d}", "component", f"{other}{i:02d}", ""))
+            if i + 1 < n:
+                edges.append((f"{rail}{i:02d}", "component", f"{rail}{i + 1:02d}", ""))
+            if i:
+                edges.append((f"{rail}{i:02d}", "component", f"{rail}{i - 1:02d}", ""))
+    edges.append(("A00", "bike", "b1", "b1"))
+    got = {r.component_id: r.bike_id for r in hierarchy.resolve_bike(frame(spark, edges)).collect()}
+    assert got == {f"{rail}{i:02d}": "b1" for rail in "AB" for i in range(n)}

@@ -27,6 +27,8 @@ def test_failing_run_keeps_earlier_output(spark, data_dir, tmp_path):
     victim = f.passing.orderBy("run_id").first().run_id
     before = [r for r in first if r[0] == victim]
     assert before
+    # A publication that stopped half-way leaves a table without a list of runs.
+    f.bikes.write.parquet(f"{out}/bikes/v=1")
 
     class Broken(jobs.Fleet):
         @property

@@ -3,12 +3,14 @@ split, and a restart from the checkpoint does not count anything twice."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
 
 from cranklog import jobs
 from cranklog.operators import refresh, runs
+from cranklog.schemas import COMPONENT_RECORDS
 from cranklog.streaming import fleet_streams
 
 
@@ -71,3 +73,17 @@ def test_retirement_feed_and_monitor_any_split(spark, root, tmp_path):
     split_table(spark, f.tables.installation_payloads, ip_folder, 3, seed=6)
     mon = fleet_streams.fetch_monitor(spark, cp_folder, ip_folder, str(tmp_path / "w4"), files_per_batch=1)
     assert rows_of(mon) == rows_of(jobs.stream_fetch_monitor_job(spark, root))
+
+
+def test_retired_component_is_emitted_once(spark, tmp_path):
+    # Runs and records made up for the test: run 2 lands first, then run 3 and a copy, then the earlier run 1.
+    complete = spark.createDataFrame([(i, dt.datetime(2025, 1, i)) for i in (1, 2, 3)], "run_id long, started_at timestamp")
+    folder, work = str(tmp_path / "records"), str(tmp_path / "work")
+    emitted = []
+    for run in (2, 3, 2, 1, 3):
+        row = (run, "retired", 0, "c", "Chain", "chain", "u", None, None, None, None)
+        spark.createDataFrame([row], COMPONENT_RECORDS).write.mode("append").parquet(folder)
+        feed = fleet_streams.retirement_feed(spark, complete, folder, work)
+        emitted.append(spark.read.parquet(f"{work}/retirement_feed").count())
+    assert emitted == [1, 1, 1, 2, 2]
+    assert [r.run_id for r in feed.collect()] == [1]
