@@ -16,6 +16,7 @@ Decoding therefore gives back every text exactly.
 from __future__ import annotations
 
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from cranklog.llm.textscan import RangeHash, blocks, mix
 
 #: A run without a space or line break is cut after this many bytes.
 LONGEST = 32
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 4 << 20
 WORD_MARK = "▁"
 
 
@@ -78,16 +79,20 @@ class Vocabulary:
         self.weights = np.where(self.ids >= 0, np.exp(np.maximum(weights, -19))[self.ids], 0)
         slots = self.keys[: len(order)] >> np.uint64(44)
         self.slots = np.searchsorted(slots, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
-        self.depth = int(np.bincount(slots.astype(np.int64)).max())
+        self.crowd = np.bincount(slots.astype(np.int64), minlength=1 << 20).astype(np.int8)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Place in ``ids`` and ``weights`` of each hashed string that is a
         piece or the tail of one (id -1), or -1."""
-        at = self.slots[(hashes >> np.uint64(44)).astype(np.int64)]
+        slot = (hashes >> np.uint64(44)).astype(np.int64)
+        at = self.slots[slot]
         found = np.where(self.keys[at] == hashes, at, -1)
-        for i in range(1, self.depth):
-            hit = np.flatnonzero(self.keys[at + i] == hashes)
-            found[hit] = at[hit] + i
+        rest, i = np.flatnonzero((found < 0) & (self.crowd[slot] > 1)), 1
+        while len(rest):
+            hit = self.keys[at[rest] + i] == hashes[rest]
+            found[rest[hit]] = at[rest[hit]] + i
+            i += 1
+            rest = rest[~hit & (self.crowd[slot[rest]] > i)]
         return found
 
 
@@ -111,43 +116,60 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _forward(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: Vocabulary):
-    """Forward filtering over distinct words, longest first.
+class Lattice(NamedTuple):
+    """Weighted pieces of distinct words, grouped by where they end.
 
-    Per byte of the words, taken as the end of a prefix: the weight of the
-    prefix, and by length of its last piece that piece's part of the weight
-    and its id.
+    The prefix of length t of word r is number ``level[t - 1] + r``.  ``reach``
+    is its weight; its last pieces are entries ``first[number]`` up to the next
+    number's, each with its part of that weight.
     """
+
+    level: np.ndarray
+    reach: np.ndarray
+    first: np.ndarray
+    weight: np.ndarray
+    piece: np.ndarray
+    size: np.ndarray
+
+
+def _forward(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: Vocabulary) -> Lattice:
+    """Forward filtering over distinct words, longest first."""
     hashes = RangeHash(data)
-    base = np.cumsum(lengths) - lengths
-    reach = np.ones(int(lengths.sum()))
-    longest = min(words.longest, int(lengths.max(initial=1)))
-    part = np.zeros((longest + 1, len(reach)))
-    piece = np.zeros((longest + 1, len(reach)), np.int32)
+    reach, counts, entries = [np.ones(len(starts))], [], []
     for t in range(1, int(lengths.max(initial=0)) + 1):
         n = int(np.searchsorted(-lengths, -t, side="right"))
-        ends, at = starts[:n] + t, base[:n] + t - 1
-        whole = np.zeros(n)
-        open_ = np.arange(n)
-        for size in range(1, min(t, longest) + 1):
+        ends, open_ = starts[:n] + t, np.arange(n)
+        hits = []
+        for size in range(1, min(t, words.longest) + 1):
             found = words.find(hashes(ends[open_] - size, ends[open_]))
             if size == 1:
                 lone = np.flatnonzero((found < 0) | (words.ids[found] < 0))
-                weight = words.byte_weight * (reach[at[lone] - 1] if t > 1 else 1)
-                part[1, at[lone]] = whole[lone] = weight
-                piece[1, at[lone]] = words.byte_ids[data[ends[lone] - 1]]
+                hits.append((lone, words.byte_weight * reach[t - 1][lone], words.byte_ids[data[ends[lone] - 1]], 1))
             going = found >= 0
             open_, found = open_[going], found[going]
             real = words.ids[found] >= 0
             hit, found = open_[real], found[real]
-            weight = words.weights[found] * (reach[at[hit] - size] if t > size else 1)
-            part[size, at[hit]] = weight
-            piece[size, at[hit]] = words.ids[found]
-            whole[hit] += weight
+            hits.append((hit, words.weights[found] * reach[t - size][hit], words.ids[found], size))
             if not len(open_):
                 break
-        reach[at] = whole
-    return base, reach, part, piece
+        whole, count = np.zeros(n), np.zeros(n, np.int64)
+        for rows, weight, _, _ in hits:
+            whole[rows] += weight
+            count[rows] += 1
+        free = np.cumsum(count) - count
+        total = int(count.sum())
+        level = np.empty(total), np.empty(total, np.int32), np.empty(total, np.int8)
+        for rows, *values in hits:
+            for column, value in zip(level, values):
+                column[free[rows]] = value
+            free[rows] += 1
+        reach.append(whole)
+        counts.append(count)
+        entries.append(level)
+    weight, piece, size = (np.concatenate(x) for x in zip(*entries))
+    levels = np.cumsum([0, *map(len, counts)])
+    first = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+    return Lattice(levels, np.concatenate(reach[1:]), first, weight, piece, size)
 
 
 def sample_pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -160,31 +182,28 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, words
     order = np.argsort(-lengths[first], kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    base, reach, part, piece = _forward(data, starts[first[order]], lengths[first[order]], words)
+    lattice = _forward(data, starts[first[order]], lengths[first[order]], words)
 
     out = np.full(len(data), -1, np.int32)
-    shift = base[rank[which]] - starts  # from a byte's place to its place in the distinct word
+    word, length = rank[which], lengths
     text = np.searchsorted(offsets, starts, side="right") - 1
     seed = keys[text] - (offsets[text].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    end = starts + lengths
-    while len(end):
+    while len(length):
+        end = starts + length
         draw = (mix(seed + end.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)) / float(1 << 24)
-        at = end - 1 + shift
-        size = np.ones(len(end), np.int64)
-        left, here, rest = np.arange(len(end)), at, draw * reach[at]
-        for step in range(1, len(part)):
-            rest = rest - part[step, here]
-            on = rest >= 0
-            size[left[~on]] = step
-            left, here, rest = left[on], here[on], rest[on]
-            if not len(left):
-                break
-        else:  # rounding left a sliver: take the likeliest piece
-            size[left] = 1 + part[1:, here].argmax(0)
-        out[end - 1] = piece[size, at]
-        end = end - size
-        more = end > starts
-        starts, end, shift, seed = starts[more], end[more], shift[more], seed[more]
+        at = lattice.level[length - 1] + word
+        entry, last = lattice.first[at], lattice.first[at + 1] - 1
+        left = np.flatnonzero(entry < last)
+        rest = draw[left] * lattice.reach[at[left]]
+        while len(left):
+            rest = rest - lattice.weight[entry[left]]
+            on = (rest >= 0) & (entry[left] < last[left])
+            left, rest = left[on], rest[on]
+            entry[left] += 1
+        out[end - 1] = lattice.piece[entry]
+        length = length - lattice.size[entry]
+        more = length > 0
+        starts, length, word, seed = starts[more], length[more], word[more], seed[more]
     places = np.flatnonzero(out >= 0)
     return out[places], np.searchsorted(places, offsets)
 
@@ -220,10 +239,11 @@ def spelled_text(pieces: Column, model: bytes) -> Column:
         for at in range(0, len(lists), 256):
             part = lists.slice(at, 256)
             flat = spelled.take(part.flatten())
-            ends = np.concatenate(([0], np.cumsum(pc.binary_length(flat).to_numpy())))
-            counts = np.concatenate(([0], np.cumsum(pc.list_value_length(part).to_numpy())))
-            data = b"".join(flat.to_pylist())
-            out += [data[ends[a] + 1 : ends[b]].decode() for a, b in zip(counts[:-1], counts[1:])]
+            _, offsets, data = flat.buffers()
+            ends = np.frombuffer(offsets, np.int32)[: len(flat) + 1]
+            bounds = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(part).to_numpy())))].tolist()
+            data = memoryview(data or b"")
+            out += [str(data[a + 1 : b], "utf-8") for a, b in zip(bounds[:-1], bounds[1:])]
         return pa.array(out, pa.string())
 
     return F.when(pieces.isNotNull(), decode(F.coalesce(pieces, F.array().cast("array<int>"))))
