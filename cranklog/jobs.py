@@ -19,6 +19,7 @@ from cranklog.operators import audit, details, hierarchy, history, intervals, no
 from cranklog.plans import convert, export, history_state, ingest, refresh_state
 from cranklog.session import checkpoint_dir, fresh_path
 from cranklog.sources import open_tables
+from cranklog.sources.folders import folder_records
 from cranklog.streaming import fleet_streams
 
 
@@ -30,6 +31,9 @@ class Fleet:
     installation hierarchy.
     """
 
+    #: Whether a usage object whose values are all null still gives a row.
+    any_key = False
+
     def __init__(self, spark: SparkSession, root: str, placed: bool = True):
         self.spark = spark
         self.placed = placed
@@ -88,15 +92,15 @@ class Fleet:
 
     @cached_property
     def bike_usage(self) -> DataFrame:
-        return normalize.bike_usage(self.landed_bikes)
+        return normalize.bike_usage(self.landed_bikes, self.any_key)
 
     @cached_property
     def bike_strava(self) -> DataFrame:
-        return normalize.bike_strava(self.landed_bikes)
+        return normalize.bike_strava(self.landed_bikes, self.any_key)
 
     @cached_property
     def usage(self) -> DataFrame:
-        return normalize.component_usage(self.landed_bikes, self.landed_components)
+        return normalize.component_usage(self.landed_bikes, self.landed_components, self.any_key)
 
     @cached_property
     def components(self) -> DataFrame:
@@ -173,6 +177,39 @@ class Fleet:
         return refresh.paired_payloads(self.tables.component_payloads, self.tables.installation_payloads)
 
 
+class Folders(Fleet):
+    """The tables of download folders, each taken as one complete run."""
+
+    any_key = True
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.folders = spark.read.parquet(f"{root.rstrip('/')}/download_folders.parquet")
+
+    @cached_property
+    def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return folder_records(self.folders)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        ids = self.folders.select(F.col("folder_id").alias("run_id")).distinct()
+        return ids.join(self.records[2], "run_id", "left_anti")
+
+    @cached_property
+    def landed_bikes(self) -> DataFrame:
+        return self.records[0].join(self.complete, "run_id", "left_semi")
+
+    @cached_property
+    def landed_components(self) -> DataFrame:
+        return self.records[1].join(self.complete, "run_id", "left_semi")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Folders that are not converted: (folder_id, reason)."""
+        repeats = audit.failing_runs(self.key_audit).select("run_id", F.lit("an id repeats").alias("reason"))
+        return self.records[2].union(repeats).withColumnRenamed("run_id", "folder_id")
+
+
 # Base tables ------------------------------------------------------------------
 
 
@@ -542,6 +579,16 @@ def convert_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return published.lifetime
 
 
+def convert_folders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every sound download folder, list the others with the reason, and
+    return the published lifetime report."""
+    f = Folders(spark, root)
+    out = fresh_path(spark, "folders")
+    f.rejected.write.parquet(f"{out}/rejected_folders")
+    published = convert.publish(spark, out, f.complete, _base_tables(f), f.installations, f.documents, f.key_audit)
+    return published.lifetime.withColumnRenamed("run_id", "folder_id")
+
+
 def ingest_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate every run, snapshot complete runs and quarantine the rest."""
     t = Fleet(spark, root).tables

@@ -32,16 +32,16 @@ def bikes(landed: DataFrame) -> DataFrame:
     )
 
 
-def bike_usage(landed: DataFrame) -> DataFrame:
+def bike_usage(landed: DataFrame, any_key: bool = False) -> DataFrame:
     """One row per bike with a non-empty usage object, its fields spread out."""
-    return landed.where(non_empty("usage", USAGE_FIELDS)).select(
+    return landed.where(non_empty("usage", USAGE_FIELDS, any_key)).select(
         "run_id", "position", F.col("id").alias("bike_id"), *[F.col(f"usage.{f}").alias(f) for f in USAGE_FIELDS]
     )
 
 
-def bike_strava(landed: DataFrame) -> DataFrame:
+def bike_strava(landed: DataFrame, any_key: bool = False) -> DataFrame:
     """One row per bike with a non-empty linked-account object."""
-    return landed.where(non_empty("strava_bike", STRAVA_FIELDS)).select(
+    return landed.where(non_empty("strava_bike", STRAVA_FIELDS, any_key)).select(
         "run_id", "position", F.col("id").alias("bike_id"), *[F.col(f"strava_bike.{f}").alias(f) for f in STRAVA_FIELDS]
     )
 
@@ -136,7 +136,7 @@ def installed_components(landed_bikes: DataFrame, landed_components: DataFrame)
     )
 
 
-def _usage_rows(df: DataFrame, id_col: str = "id") -> DataFrame:
+def _usage_rows(df: DataFrame, any_key: bool, id_col: str = "id") -> DataFrame:
     """Unpivot usage into 'current' and initial_usage into 'initial' rows,
     skipping NULL and empty objects."""
     pairs = F.array(
@@ -145,12 +145,12 @@ def _usage_rows(df: DataFrame, id_col: str = "id") -> DataFrame:
     )
     keep = [c for c in df.columns if c not in ("usage", "initial_usage")]
     rows = df.select(*keep, F.inline(pairs))
-    return rows.where(non_empty("u", USAGE_FIELDS)).select(
+    return rows.where(non_empty("u", USAGE_FIELDS, any_key)).select(
         *[c for c in keep if c != id_col], F.col(id_col).alias("component_id"), "usage_type", *[F.col(f"u.{f}").alias(f) for f in USAGE_FIELDS]
     )
 
 
-def component_usage(landed_bikes: DataFrame, landed_components: DataFrame) -> DataFrame:
+def component_usage(landed_bikes: DataFrame, landed_components: DataFrame, any_key: bool = False) -> DataFrame:
     """Current and initial usage rows per run and component.
 
     Among installed sources only the first embedded copy of an id counts, then
@@ -166,14 +166,14 @@ def component_usage(landed_bikes: DataFrame, landed_components: DataFrame) -> Da
         .select("run_id", "id", "f.*")
     )
     listed = cand.where(F.col("source") == INSTALLED).select("run_id", "id", "order", "usage", "initial_usage")
-    installed_rows = _usage_rows(first_embedded.unionByName(listed))
+    installed_rows = _usage_rows(first_embedded.unionByName(listed), any_key)
     firsts = (
         installed_rows.groupBy("run_id", "component_id", "usage_type")
         .agg(F.min_by(F.struct(*USAGE_FIELDS), F.col("order")).alias("u"))
         .select("run_id", "component_id", "usage_type", *[F.col(f"u.{f}").alias(f) for f in USAGE_FIELDS])
     )
     inactive = _usage_rows(
-        landed_components.where(F.col("list").isin("retired", "not_installed")).select("run_id", "id", "usage", "initial_usage")
+        landed_components.where(F.col("list").isin("retired", "not_installed")).select("run_id", "id", "usage", "initial_usage"), any_key
     )
     return firsts.unionByName(inactive)
 
