@@ -1,8 +1,12 @@
 """Removing passages that repeat across a corpus.
 
-Every run of a few consecutive sentences is hashed, and equal runs are found
-across all texts.  The first occurrence stays; sentences covered by any later
-occurrence are removed from their text.
+Runs of consecutive sentences are hashed, and equal runs are found across all
+texts.  The first occurrence stays; sentences covered by any later occurrence
+are removed from their text.
+
+A run has at least ``RUN`` sentences and ``LEAST_WORDS`` words.  The shortest
+such run is taken from every sentence on, and up to every sentence, so that
+together they cover every repeated passage of that size completely.
 """
 
 from __future__ import annotations
@@ -16,30 +20,61 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cranklog.llm.shared import saved_table
-from cranklog.llm.textscan import LOWER, Block, RangeHash, blocks, signed, terminated
+from cranklog.llm.textscan import LOWER, SEPARATORS, Block, RangeHash, blocks, signed, terminated
 
-#: Sentences in a run.
+#: Sentences in a run, at least.
 RUN = 3
-#: Runs with fewer words say too little to count as a repeated passage.
+#: Fewer words say too little to count as a repeated passage; a run of short
+#: sentences goes on until it has as many.
 LEAST_WORDS = 12
+#: Characters that count as one word in scripts written without spaces.
+WORD_CHARACTERS = 2
 #: A longer sentence counts as several, cut after so many words each.
 LONGEST = 16
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where the characters of scripts written without spaces start: Thai, Lao,
+    Burmese, Khmer, kana, Chinese characters and full-width signs, which all
+    take three bytes."""
+    at = np.flatnonzero((data[:-2] >= 0xE0) & (data[:-2] <= 0xEF))
+    lead, second, third = data[at], data[at + 1], data[at + 2]
+    found = (lead >= 0xE3) & (lead <= 0xE9)
+    found |= (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    found |= (lead == 0xE1) & np.isin(second, (0x80, 0x81, 0x82, 0x9E, 0x9F))
+    found |= (lead == 0xEF) & ((second == 0xBC) | (second == 0xBD))
+    return at[found & (second & 0xC0 == 0x80) & (third & 0xC0 == 0x80)]
+
+
 class Sentences:
     """The sentences of a block of texts, in order.
 
-    A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a
-    line break.  ``first`` and ``last`` are word numbers, ``starts`` byte
-    positions, and ``bounds`` tells where each text's sentences begin.
+    A sentence ends with a word that ends in ``.``, ``!`` or ``?`` or their
+    full-width forms, or at a line break.  Each character of a script written
+    without spaces is a word here.  ``first`` and ``last`` are word numbers,
+    ``starts`` byte positions, and ``bounds`` tells where each text's sentences
+    begin.
     """
 
     def __init__(self, block: Block):
         self.word_starts, self.word_ends = block.words()
+        single = unspaced(block.data)
+        if len(single):
+            after = single[~SEPARATORS[block.data[single + 3]]] + 3
+            starts = np.unique(np.concatenate((self.word_starts, single, after)))
+            ends = self.word_ends[np.searchsorted(self.word_starts, starts, side="right") - 1]
+            self.word_starts, self.word_ends = starts, np.minimum(ends, np.append(starts[1:], len(block.data)))
         n = len(self.word_starts)
+        alone = np.isin(self.word_starts, single)
+        #: Size of everything before each word; a whole word adds WORD_CHARACTERS.
+        self.size = np.concatenate(([0], np.cumsum(np.where(alone, 1, WORD_CHARACTERS))))
         text = block.text_of(self.word_starts)
         lines = np.concatenate(([0], np.cumsum(block.data == 10)))
         closes = np.isin(block.data[self.word_ends - 1], np.frombuffer(b".!?", np.uint8))
+        for sign in "。！？":
+            marks = np.frombuffer(sign.encode(), np.uint8)
+            at = np.flatnonzero(alone)
+            closes[at] |= (block.data[self.word_starts[at, None] + np.arange(3)] == marks).all(1)
         opens = np.ones(n, bool)
         opens[1:] = closes[:-1] | (lines[self.word_starts[1:]] > lines[self.word_ends[:-1]]) | (text[1:] != text[:-1])
         begins = np.flatnonzero(opens)
@@ -50,35 +85,43 @@ class Sentences:
         self.text = text[self.first]
         self.bounds = np.searchsorted(self.text, np.arange(block.texts + 1))
 
-    def runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every run, and the number of its first sentence."""
+    def runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of every run, the number of its first sentence, and how many
+        sentences it has."""
         words = RangeHash(LOWER[data])(self.word_starts, self.word_ends)
-        at = np.arange(max(0, len(self.first) - RUN + 1))
-        to = at + RUN - 1
-        at = at[(self.text[at] == self.text[to]) & (self.last[to] - self.first[at] >= LEAST_WORDS)]
-        return RangeHash(words)(self.first[at], self.last[at + RUN - 1]), at
+        n, least = len(self.first), WORD_CHARACTERS * LEAST_WORDS
+        every = np.arange(n)
+        begin, end = self.size[self.first], self.size[self.last]
+        to = np.maximum(every + RUN - 1, np.searchsorted(end, begin + least))
+        back = np.minimum(every - RUN + 1, np.searchsorted(begin, end - least, side="right") - 1)
+        at, to = np.concatenate((every, back)), np.concatenate((to, every))
+        inside = (at >= 0) & (to < n)
+        at, to = at[inside], to[inside]
+        whole = self.text[at] == self.text[to]
+        at, to = np.divmod(np.unique(at[whole] * (n + 1) + to[whole]), n + 1)
+        return RangeHash(words)(self.first[at], self.last[to]), at, to - at + 1
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """Every run of every text: (run, doc_id, at)."""
+    """Every run of every text: (run, doc_id, at, size)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 sentences = Sentences(block)
-                hashes, at = sentences.runs(block.data)
+                hashes, at, size = sentences.runs(block.data)
                 text = sentences.text[at]
                 ids = batch.column(0).take(pa.array(text + block.first))
-                yield pa.RecordBatch.from_arrays(
-                    [signed(hashes), ids, pa.array((at - sentences.bounds[text]).astype(np.int32))], ["run", "doc_id", "at"]
-                )
+                at = at - sentences.bounds[text]
+                columns = [signed(hashes), ids, pa.array(at.astype(np.int32)), pa.array(size.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["run", "doc_id", "at", "size"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", terminated(F.col("text")).alias("text"))
-    return texts.mapInArrow(compute, f"run long, doc_id {kind}, at int")
+    return texts.mapInArrow(compute, f"run long, doc_id {kind}, at int, size int")
 
 
-def _without(block: Block, cuts: list[list[int] | None]) -> list[tuple[str, int, int]]:
+def _without(block: Block, cuts: list[list[dict] | None]) -> list[tuple[str, int, int]]:
     """Each text without its cut runs, its sentences, and how many were cut."""
     sentences = Sentences(block)
     out = []
@@ -86,7 +129,7 @@ def _without(block: Block, cuts: list[list[int] | None]) -> list[tuple[str, int,
         lo, hi = sentences.bounds[i : i + 2]
         begin, end = block.offsets[i], block.offsets[i + 1] - 1
         keep = np.ones(end - begin, bool)
-        gone = np.unique(np.add.outer(np.asarray(runs or [], np.int64), np.arange(RUN)))
+        gone = sorted({s for run in runs or [] for s in range(run["at"], run["at"] + run["size"])})
         edges = np.append(sentences.starts[lo:hi], end) - begin
         for s in gone:
             keep[edges[s] : edges[s + 1]] = False
@@ -112,7 +155,7 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     cuts = (
         repeats.join(first, "run")
         .where(F.struct("doc_id", "at") != F.col("first"))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("cuts"))
+        .groupBy("doc_id").agg(F.collect_set(F.struct("at", "size")).alias("cuts"))
     )
     places = [f"c{i}" for i in range(len(docs.columns))]
     text, key = places[docs.columns.index("text")], places[docs.columns.index("doc_id")]

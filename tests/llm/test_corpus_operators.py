@@ -101,6 +101,21 @@ def test_repeated_passage_stays_once(docs, rows):
     assert cut[None].text == rows[5][1]
 
 
+@pytest.mark.parametrize("ends, letters", [("\n", "abcdefghij"), ("!! ", "abcdefghij"), ("\n", "山川田中人日月火水木"), ("。", "山川田中人日月火水木")])
+def test_repeated_short_sentences_go(spark, ends, letters):
+    """Made-up lists, shouts and lines without spaces."""
+    draw = random.Random(8)
+
+    def lines(count: int) -> str:
+        return "".join("".join(draw.choices(letters, k=5)) + ends for _ in range(count))
+
+    passage = lines(30)
+    texts = [lines(7) + passage + lines(4), lines(9) + passage + lines(5)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in remove_repeated_spans(table).collect()}
+    assert cut == {0: texts[0], 1: texts[1].replace(passage, "")}
+
+
 def test_mix_reaches_every_target(docs):
     got = mix_sources(docs).select("source", "cuts", "mix.*").collect()
     assert len(got) == docs.count()
