@@ -29,8 +29,11 @@ RUN = 3
 LEAST_WORDS = 12
 #: Characters that count as one word in scripts written without spaces.
 WORD_CHARACTERS = 2
-#: A longer sentence counts as several, cut after so many words each.
+#: A sentence with more words counts as several.  It is cut before every word
+#: whose hash is the smallest among the NEAR words on either side, so that equal
+#: passages are cut alike wherever they start.
 LONGEST = 16
+NEAR = 3
 
 
 def unspaced(data: np.ndarray) -> np.ndarray:
@@ -78,17 +81,23 @@ class Sentences:
         opens = np.ones(n, bool)
         opens[1:] = closes[:-1] | (lines[self.word_starts[1:]] > lines[self.word_ends[:-1]]) | (text[1:] != text[:-1])
         begins = np.flatnonzero(opens)
-        place = np.arange(n) - np.repeat(begins, np.diff(np.append(begins, n)))
-        self.first = np.flatnonzero(place % LONGEST == 0)
+        lengths = np.diff(np.append(begins, n))
+        sentence = np.repeat(np.arange(len(begins)), lengths)
+        self.hashes = RangeHash(LOWER[block.data])(self.word_starts, self.word_ends)
+        lowest = np.repeat(lengths > LONGEST, lengths)
+        for i in range(1, NEAR + 1):
+            apart = sentence[i:] != sentence[:-i]
+            lowest[i:] &= apart | (self.hashes[i:] <= self.hashes[:-i])
+            lowest[:-i] &= apart | (self.hashes[:-i] <= self.hashes[i:])
+        self.first = np.flatnonzero(opens | lowest)
         self.last = np.append(self.first[1:], n) if n else self.first
         self.starts = self.word_starts[self.first]
         self.text = text[self.first]
         self.bounds = np.searchsorted(self.text, np.arange(block.texts + 1))
 
-    def runs(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash of every run, the number of its first sentence, and how many
         sentences it has."""
-        words = RangeHash(LOWER[data])(self.word_starts, self.word_ends)
         n, least = len(self.first), WORD_CHARACTERS * LEAST_WORDS
         every = np.arange(n)
         begin, end = self.size[self.first], self.size[self.last]
@@ -99,7 +108,7 @@ class Sentences:
         at, to = at[inside], to[inside]
         whole = self.text[at] == self.text[to]
         at, to = np.divmod(np.unique(at[whole] * (n + 1) + to[whole]), n + 1)
-        return RangeHash(words)(self.first[at], self.last[to]), at, to - at + 1
+        return RangeHash(self.hashes)(self.first[at], self.last[to]), at, to - at + 1
 
 
 def _runs(docs: DataFrame) -> DataFrame:
@@ -109,7 +118,7 @@ def _runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 sentences = Sentences(block)
-                hashes, at, size = sentences.runs(block.data)
+                hashes, at, size = sentences.runs()
                 text = sentences.text[at]
                 ids = batch.column(0).take(pa.array(text + block.first))
                 at = at - sentences.bounds[text]

@@ -116,6 +116,17 @@ def test_repeated_short_sentences_go(spark, ends, letters):
     assert cut == {0: texts[0], 1: texts[1].replace(passage, "")}
 
 
+def test_repeated_passage_goes_behind_any_lead_in(spark):
+    """Made-up passages without sentence ends, which start mid-sentence."""
+    passage = prose(20, 120).replace(".", "")
+    texts = [prose(30 + i, 40 + i).replace(".", "") + " " + passage for i in range(17)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in remove_repeated_spans(table).collect()}
+    middle = " ".join(passage.split(" ")[30:90])
+    assert cut[0] == texts[0]
+    assert all(middle in texts[i] and len(cut[i]) < len(texts[i]) - len(middle) for i in range(1, 17))
+
+
 def test_mix_reaches_every_target(docs):
     got = mix_sources(docs).select("source", "cuts", "mix.*").collect()
     assert len(got) == docs.count()
