@@ -1,14 +1,16 @@
 """Language-model scores from a probabilistic suffix tree.
 
 The tree predicts the next character from the longest context that it keeps,
-of up to ``DEPTH`` characters.  A context is a candidate when it makes up at
-least ``LEAST_SHARE`` of the corpus, and is kept when what follows it diverges
-clearly from what follows the next shorter context.  Predictions of a context
-are smoothed with those of the shorter one.
+of up to ``DEPTH`` characters.  A context that occurs at least ``LEAST_COUNT``
+times is kept when what follows it diverges clearly from what follows the next
+shorter context.  Predictions of a context are smoothed with those of the
+shorter one.
 
-At most DEPTH / LEAST_SHARE contexts can be candidates, whatever the size of
-the corpus, so the tree is small enough to send to every task.  There it runs
-as an automaton whose states are the contexts.
+The tree grows with the corpus and is never in one place.  Contexts that agree
+in their nearest three characters form a branch, and whole branches are spread
+over the tasks.  Only contexts of one or two characters, of which there are
+few in any corpus, go to every task.  Texts are packed, and each pack asks the
+branches once for every different gram that it holds.
 
 A text is read as its words in lower case (A-Z only), one space between two,
 and an end sign, all as bytes; texts are independent of each other.
@@ -17,18 +19,21 @@ and an end sign, all as bytes; texts are independent of each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cranklog.llm.shared import saved, saved_table
-from cranklog.llm.textscan import Block, RangeHash, blocks, signed, terminated
+from cranklog.llm.shared import saved_table
+from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, terminated
 
 DEPTH = 5
-LEAST_SHARE = 4e-6
+#: A context seen only once says nothing about what usually follows it.
+LEAST_COUNT = 2
+#: Characters of context that every task knows.
+TOP = 2
 #: Least log-likelihood gain (nats, over the whole corpus) of a kept context.
 LEAST_GAIN = 5.0
 #: A context weighs its own counts against the shorter context's prediction,
@@ -41,13 +46,13 @@ COMMON_SHARE = 1e-6
 END = 10
 #: Stands for the end of a text among the word hashes.
 END_WORD = np.uint64(0x2545F4914F6CDD1D)
-#: Characters read side by side start a new stretch after so many.
-STRETCH = 256
+CHARACTER = np.uint64(255)
+#: The bytes of a gram that hold its nearest 0, 1, 2... characters of context.
+NEAREST = [np.uint64((1 << 64) - (1 << 8 * (8 - i))) for i in range(DEPTH + 1)]
 
 
-def characters(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The normalised characters of a lowered block, where each text starts in
-    them, and the word hashes."""
+def characters(block: Block) -> np.ndarray:
+    """The normalised characters of a lowered block."""
     starts, ends = block.words()
     data = np.maximum(block.data, 1)
     inside = np.zeros(len(data) + 1, np.int8)
@@ -60,9 +65,7 @@ def characters(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data[last] = END
     keep[ends] = True
     keep[last] = True
-    chars = data[keep]
-    text_starts = np.concatenate(([0], np.flatnonzero(chars == END)[:-1] + 1))
-    return chars, text_starts, RangeHash(block.data)(starts, ends)
+    return data[keep]
 
 
 def grams(chars: np.ndarray) -> np.ndarray:
@@ -81,146 +84,216 @@ def grams(chars: np.ndarray) -> np.ndarray:
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(x) for x in zip(*parts))
+    if not len(keys):
+        return keys, counts
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
     return keys[first], np.add.reduceat(counts, first)
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often every word ('w') and character gram ('g') occurs in all texts
-    of ``docs``: (kind, key, n).  Each task adds up its own texts first."""
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in one compressed string: the last bytes of all, then the next
+    ones, and so on, as those of sorted integers are much alike."""
+    size = values.dtype.itemsize
+    data = values.view(np.uint8).reshape(-1, size).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
+    data = data.as_buffer()
+    size = int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(numbers.T).view(kind).ravel()
+
+
+def _branches(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal sorted grams out by their nearest three characters: the order that
+    puts each branch's together, the branches, and where they begin and end."""
+    branch = (mix(keys >> np.uint64(40)) % np.uint64(count)).astype(np.int32)
+    order = np.argsort(branch, kind="stable")
+    found, first = np.unique(branch[order], return_index=True)
+    return order, found, np.append(first, len(keys))
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often every word occurs in all texts of ``docs``: (word, n)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[str, list] = {"w": [], "g": []}
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                lowered = block.lowered()
+                words, n = np.unique(RangeHash(lowered.data)(*lowered.words()), return_counts=True)
+                columns = [signed(np.append(words, END_WORD)), pa.array(np.append(n, block.texts))]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
+
+    rows = docs.select(terminated(F.col("text")).alias("text")).mapInArrow(compute, "word long, n long")
+    return rows.groupBy("word").agg(F.sum("n").alias("n"))
 
-        def flush(kind: str) -> pa.RecordBatch:
-            keys, counts = _add_up(parts[kind])
-            parts[kind] = []
-            return pa.RecordBatch.from_arrays([pa.array([kind] * len(keys)), signed(keys), pa.array(counts)], ["kind", "key", "n"])
+
+def gram_counts(docs: DataFrame, count: int) -> DataFrame:
+    """How often every gram occurs in all texts of ``docs``, packed by branch:
+    (branch, grams, n).  Each task adds up its own texts first."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def flush() -> pa.RecordBatch:
+            keys, n = _add_up(parts)
+            parts.clear()
+            order, found, at = _branches(keys, count)
+            keys, n = keys[order], n[order]
+            pieces = [[_packed(x[a:b]) for a, b in zip(at[:-1], at[1:])] for x in (keys, n)]
+            return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x, pa.binary()) for x in pieces)], ["branch", "grams", "n"])
 
         for batch in batches:
             for block in blocks(batch.column(0)):
-                chars, _, words = characters(block.lowered())
-                parts["g"].append(np.unique(grams(chars), return_counts=True))
-                parts["w"].append(np.unique(words, return_counts=True))
-                parts["w"].append((np.array([END_WORD]), np.array([block.texts])))
-                for kind in parts:
-                    if sum(len(k) for k, _ in parts[kind]) > 3_000_000:
-                        yield flush(kind)
-        for kind in parts:
-            if parts[kind]:
-                yield flush(kind)
-
-    rows = docs.select(terminated(F.col("text")).alias("text")).mapInArrow(compute, "kind string, key long, n long")
-    return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SuffixTree:
-    """The automaton: per state and character class, the next state and the
-    log10 probability of the character."""
-
-    classes: np.ndarray
-    moves: np.ndarray
-    logs: np.ndarray
-
-    def score(self, chars: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text.
-
-        Stretches of the characters are read side by side; each first reads
-        the DEPTH characters before it to find its state.
-        """
-        width = self.logs.shape[1]
-        count = -(-len(chars) // STRETCH)
-        padded = np.full(DEPTH + count * STRETCH, self.classes[END], np.int64)
-        padded[DEPTH : DEPTH + len(chars)] = self.classes[chars]
-        read = np.lib.stride_tricks.as_strided(padded, (DEPTH + STRETCH, count), (8, 8 * STRETCH))
-        moves, logs = self.moves.ravel(), self.logs.ravel()
-        state = np.zeros(count, np.int64)
-        out = np.empty((STRETCH, count), np.float32)
-        for i in range(DEPTH + STRETCH):
-            at = state * width + read[i]
-            if i >= DEPTH:
-                out[i - DEPTH] = logs[at]
-            state = moves[at]
-        return np.add.reduceat(out.T.ravel()[: len(chars)].astype(np.float64), starts)
-
-
-def grow(depth: np.ndarray, gram: np.ndarray, n: np.ndarray) -> SuffixTree:
-    """Build the tree from the counts of all candidate contexts' characters.
-
-    ``gram`` holds the context in its high bytes and the character in the
-    lowest, for each context length ``depth``.
-    """
-    symbols = np.unique(gram[depth == 0] & np.uint64(255)).astype(np.int64)
-    classes = np.full(256, len(symbols), np.int64)
-    classes[symbols] = np.arange(len(symbols))
-    width = len(symbols) + 1
-
-    context = (gram & ~np.uint64(255)) | depth.astype(np.uint64)
-    states, which = np.unique(context, return_inverse=True)
-    levels = (states & np.uint64(255)).astype(np.int64)
-    order = np.argsort(levels, kind="stable")
-    states, levels = states[order], levels[order]
-    place = np.argsort(order)
-    counts = np.zeros((max(1, len(states)), width), np.float32)
-    counts[place[which], classes[(gram & np.uint64(255)).astype(np.int64)]] = n
-    by_code = np.argsort(states)
-
-    def find(codes: np.ndarray, level: int) -> np.ndarray:
-        return by_code[np.searchsorted(states[by_code], codes | np.uint64(level))]
-
-    chance = np.zeros_like(counts)
-    total = counts.sum(1, keepdims=True)
-    spare = np.ones(width, np.float32)
-    spare[-1] = 256 - len(symbols)
-    chance[0] = (counts[0] + 0.5 * spare) / (total[0] + 128)
-    shorter, older = np.zeros(len(states), np.int64), np.zeros(len(states), np.int64)
-    kept = np.zeros(max(1, len(states)), bool)
-    for level in range(1, DEPTH + 1):
-        at = np.flatnonzero(levels == level)
-        if not len(at):
+                parts.append(np.unique(grams(characters(block.lowered())), return_counts=True))
+                if sum(len(k) for k, _ in parts) > 6_000_000:
+                    yield flush()
+        if parts:
+            yield flush()
+
+    return docs.select(terminated(F.col("text")).alias("text")).mapInArrow(compute, "branch int, grams binary, n binary")
+
+
+class Level(NamedTuple):
+    """The kept contexts of one length, and the grams that they begin."""
+
+    contexts: np.ndarray
+    total: np.ndarray
+    weight: np.ndarray
+    grams: np.ndarray
+    n: np.ndarray
+
+
+class Top(NamedTuple):
+    """What every task knows: the chance of each character without context, and
+    the shortest contexts."""
+
+    chance: np.ndarray
+    levels: list[Level]
+
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the wanted are among the sorted values, and where."""
+    at = np.searchsorted(values, wanted)
+    hit = np.flatnonzero(values[np.minimum(at, len(values) - 1)] == wanted) if len(values) else np.zeros(0, np.int64)
+    return hit, at[hit]
+
+
+def predict(chance: np.ndarray, keys: np.ndarray, levels: list[Level], depth: int) -> np.ndarray:
+    """Chance of each gram's character after its context, given that under the
+    contexts shorter than ``depth``, the length of the first level's."""
+    chance = chance.copy()
+    for i, level in enumerate(levels, depth):
+        hit, at = _find(level.contexts, keys & NEAREST[i])
+        n = np.zeros(len(hit))
+        seen, place = _find(level.grams, keys[hit] & (NEAREST[i] | CHARACTER))
+        n[seen] = level.n[place]
+        chance[hit] = (n + level.weight[at] * chance[hit]) / (level.total[at] + level.weight[at])
+    return chance
+
+
+def grow(keys: np.ndarray, n: np.ndarray, top: Top, depths: range) -> list[Level]:
+    """The levels of the given context lengths, from all grams that belong to them."""
+    levels: list[Level] = []
+    before = chance = None
+    for depth in depths:
+        reaches = (keys >> np.uint64(8 * (8 - depth))) & CHARACTER != 0
+        found, counts = _add_up([(keys[reaches] & (NEAREST[depth] | CHARACTER), n[reaches])])
+        if not len(found):
             break
-        code = states[at] & ~np.uint64(255)
-        shorter[at] = find(code >> np.uint64(8 * (9 - level)) << np.uint64(8 * (9 - level)) if level > 1 else code * np.uint64(0), level - 1)
-        older[at] = find(code << np.uint64(8), level - 1)
-        base, seen = chance[shorter[at]], (counts[at] > 0).sum(1, keepdims=True)
-        mine = (counts[at] + SMOOTHING * seen * base) / (total[at] + SMOOTHING * seen)
-        gain = (counts[at] * np.log(mine / base)).sum(1)
-        kept[at] = gain >= LEAST_GAIN
-        chance[at] = np.where(kept[at, None], mine, base)
-    for level in range(DEPTH, 0, -1):
-        at = np.flatnonzero((levels == level) & kept)
-        kept[shorter[at]] = kept[older[at]] = True
-    kept[0] = True
-
-    number = np.cumsum(kept) - 1
-    moves = np.zeros((int(kept.sum()), width), np.int32)
-    newest = classes[(states >> np.uint64(56)).astype(np.int64)] if len(states) else np.zeros(0, np.int64)
-    for level in range(DEPTH + 1):
-        at = np.flatnonzero((levels == level) & kept[: len(levels)])
-        if level:
-            moves[number[at]] = moves[number[shorter[at]]]
-        longer = np.flatnonzero((levels == level + 1) & kept[: len(levels)])
-        moves[number[older[longer]], newest[longer]] = number[longer]
-    return SuffixTree(classes, moves, np.log10(chance[kept] / spare).astype(np.float32))
-
-
-def fit_suffix_tree(counts: DataFrame, least_share: float = LEAST_SHARE) -> SuffixTree:
-    """Grow the tree from the grams of ``corpus_counts``."""
-    grams_ = counts.where("kind = 'g'")
-    total = grams_.agg(F.sum("n")).first()[0] or 0
-    masks = F.array(*(F.struct(F.lit(i).alias("depth"), F.lit(255 - (1 << 8 * (8 - i) if i else 0)).cast("long").alias("mask")) for i in range(DEPTH + 1)))
-    levels = (
-        grams_.select("key", "n", F.explode(masks).alias("m"))
-        .where("m.depth = 0 OR (shiftrightunsigned(key, 64 - 8 * m.depth) & 255) != 0")
-        .groupBy(F.col("m.depth").alias("depth"), F.col("key").bitwiseAND(F.col("m.mask")).alias("gram")).agg(F.sum("n").alias("n"))
-    )
-    levels = saved(levels.withColumn("context", F.expr("gram - (gram & 255)")))
-    often = levels.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(2, least_share * total))
-    found = levels.join(often, ["depth", "context"]).select("depth", "gram", "n").toArrow()
-    return grow(found.column(0).to_numpy(), found.column(1).to_numpy().view(np.uint64), found.column(2).to_numpy())
+        if before is None:
+            base = predict(top.chance[(found & CHARACTER).astype(np.int64)], found, top.levels, 1)
+        else:
+            base = chance[np.searchsorted(before, found & (NEAREST[depth - 1] | CHARACTER))]
+        contexts = found & NEAREST[depth]
+        first = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1])))
+        kinds = np.diff(np.append(first, len(found)))
+        total, weight = np.add.reduceat(counts, first), SMOOTHING * kinds
+        mine = (counts + np.repeat(weight, kinds) * base) / np.repeat(total + weight, kinds)
+        kept = (np.add.reduceat(counts * np.log(mine / base), first) >= LEAST_GAIN) & (total >= LEAST_COUNT)
+        inside = np.repeat(kept, kinds)
+        levels.append(Level(contexts[first[kept]], total[kept], weight[kept], found[inside], counts[inside]))
+        before, chance = found, np.where(inside, mine, base)
+    return levels
+
+
+def fit_top(counts: DataFrame) -> Top:
+    """The part of the tree that every task knows."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [
+                (_unpacked(g, np.uint64) & (NEAREST[TOP] | CHARACTER), _unpacked(n, np.int64))
+                for g, n in zip(batch.column(0), batch.column(1))
+            ]
+            if parts:
+                keys, n = _add_up(parts)
+                yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["gram", "n"])
+
+    found = counts.select("grams", "n").mapInArrow(compute, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    keys, n = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
+    single = np.bincount((keys & CHARACTER).astype(np.int64), n, 256)
+    top = Top((single + 0.5) / (single.sum() + 128), [])
+    return Top(top.chance, grow(keys, n, top, range(1, TOP + 1)))
+
+
+def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """Log10 probability of each of ``texts`` (row, text) under the tree learned
+    from ``training``: (row, score)."""
+    spark = texts.sparkSession
+    count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = saved_table(gram_counts(training, count))
+    sent = spark.sparkContext.broadcast(fit_top(counts))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                chars = characters(block.lowered())
+                rows = batch.column(0).slice(block.first, block.texts).to_numpy()
+                columns = [pa.array([int(rows[0])]), pa.array([rows.tobytes()]), pa.array([_packed(chars)])]
+                yield pa.RecordBatch.from_arrays(columns, ["pack", "rows", "chars"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, chars in zip(batch.column(0).to_pylist(), batch.column(1)):
+                keys = np.unique(grams(_unpacked(chars, np.uint8)))
+                order, found, at = _branches(keys, count)
+                keys = keys[order]
+                asked = pa.array([_packed(keys[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(found)), pa.array(found), asked], ["pack", "branch", "asked"])
+
+    def answer(known: pa.Table, wanted: pa.Table) -> pa.Table:
+        top = sent.value
+        parts = [(_unpacked(g, np.uint64), _unpacked(n, np.int64)) for g, n in zip(known["grams"], known["n"])]
+        levels = grow(*_add_up(parts), top, range(TOP + 1, DEPTH + 1)) if parts and wanted.num_rows else []
+        logs = []
+        for asked in wanted["asked"]:
+            keys = _unpacked(asked, np.uint64)
+            chance = predict(top.chance[(keys & CHARACTER).astype(np.int64)], keys, top.levels, 1)
+            logs.append(np.log10(predict(chance, keys, levels, TOP + 1)).astype(np.float32).tobytes())
+        return pa.table({"pack": wanted["pack"], "branch": wanted["branch"], "logs": pa.array(logs, pa.binary())})
+
+    def add(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        chars = _unpacked(packs["chars"][0], np.uint8)
+        keys = grams(chars)
+        place = np.argsort(keys)
+        keys = keys[place]
+        new = np.concatenate(([True], keys[1:] != keys[:-1]))
+        order, _, _ = _branches(keys[new], count)
+        logs = np.empty(len(order))
+        logs[order] = np.frombuffer(b"".join(answers.sort_by("branch")["logs"].to_pylist()), np.float32)
+        each = np.empty(len(keys))
+        each[place] = logs[np.cumsum(new) - 1]
+        starts = np.concatenate(([0], np.flatnonzero(chars == END)[:-1] + 1))
+        return pa.table({"row": np.frombuffer(packs["rows"][0].as_buffer(), np.int64), "score": np.add.reduceat(each, starts)})
+
+    packs = saved_table(texts.select("row", "text").mapInArrow(pack, "pack long, rows binary, chars binary"))
+    asked = packs.select("pack", "chars").mapInArrow(ask, "pack long, branch int, asked binary")
+    answers = counts.groupBy("branch").cogroup(asked.groupBy("branch")).applyInArrow(answer, "pack long, branch int, logs binary")
+    return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(add, "row long, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -234,24 +307,23 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     the end as its only token.  With nothing to learn from, every character is
     equally likely.
     """
-    counts = saved_table(corpus_counts(training))
-    tree = fit_suffix_tree(counts)
-    words = counts.where("kind = 'w'").select(F.col("key").alias("word"), "n")
+    words = saved_table(word_counts(training))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= max(1, COMMON_SHARE * tokens)).orderBy("word").toArrow() if tokens else None
     spread = float(np.log10(tokens + 0.5 * (distinct + 1)))
     sent = docs.sparkSession.sparkContext.broadcast(
-        (tree, *(c.to_numpy() for c in common.columns)) if common else (tree, np.zeros(0, np.int64), np.zeros(0, np.int64))
+        tuple(c.to_numpy() for c in common.columns) if common else (np.zeros(0, np.int64), np.zeros(0, np.int64))
     )
 
-    @F.arrow_udf("n_tokens long, score double, known long, base double, rare array<long>")
+    @F.arrow_udf("n_tokens long, known long, base double, rare array<long>")
     def compute(texts: pa.Array) -> pa.Array:
-        model, keys, often = sent.value
+        keys, often = sent.value
         logs = np.log10(np.append(often, 0) + 0.5)
         done = []
         for block in blocks(texts):
-            chars, starts, hashes = characters(block.lowered())
-            at = np.searchsorted(block.words()[0], block.offsets)
+            starts, ends = block.words()
+            hashes = RangeHash(block.lowered().data)(starts, ends)
+            at = block.bounds(starts)
             size = np.diff(at)
             hashes = np.insert(hashes, at[1:], END_WORD).view(np.int64)
             text = np.repeat(np.arange(block.texts), size + 1)
@@ -262,20 +334,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 pa.StructArray.from_arrays(
                     [
                         pa.array(size + 1),
-                        pa.array(model.score(chars, starts)),
                         pa.array(np.bincount(text[known], minlength=block.texts)),
                         pa.array(np.bincount(text[known], logs[place[known]], block.texts)),
                         pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known])),
                     ],
-                    ["n_tokens", "score", "known", "base", "rare"],
+                    ["n_tokens", "known", "base", "rare"],
                 )
             )
         return pa.concat_arrays(done)
 
     others = [c for c in docs.columns if c != "text"]
     places = [f"c{i}" for i in range(len(others))]
-    rows = docs.select(*(F.col(c).alias(p) for c, p in zip(others, places)), compute(terminated(F.col("text"))).alias("s"))
-    rows = saved_table(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = docs.select(*(F.col(c).alias(p) for c, p in zip(others, places)), terminated(F.col("text")).alias("text"))
+    rows = saved_table(rows.withColumn("s", compute("text")).withColumn("row", F.monotonically_increasing_id()))
+    scores = tree_scores(rows, training)
     rare = (
         rows.select("row", F.explode("s.rare").alias("word")).join(words, "word", "left").groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("base"), F.count("n").alias("known"))
@@ -285,6 +357,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         (F.col("s.known") + F.coalesce(rare["known"], F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("s.base") + F.coalesce(rare["base"], F.lit(0.0)) - F.col("s.n_tokens") * spread).alias("base_score"),
-        F.col("s.score").alias("score"),
+        scores["score"].alias("score"),
     )
-    return rows.join(rare, "row", "left").select(*places, scored.alias("scored")).toDF(*others, "scored")
+    return rows.join(scores, "row").join(rare, "row", "left").select(*places, scored.alias("scored")).toDF(*others, "scored")

@@ -180,6 +180,15 @@ def test_tree_uses_the_words_before(spark):
     assert all(np.isfinite(r.score) and r.score < 0 for r in got)
 
 
+def test_tree_keeps_rare_contexts_of_a_large_corpus(spark):
+    """Made-up texts: a name seen 20 times among millions of characters."""
+    name = "zq" * 3 + "xvkwy"
+    texts = [(i, prose(i, 10_000)) for i in range(200)] + [(1000 + i, name) for i in range(20)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = score_texts(spark.createDataFrame([(1, name)], "doc_id long, text string"), table).select("scored.*").first()
+    assert got.score > -5
+
+
 def test_classifier_learns_from_good_and_unlabelled(spark):
     texts = [(i, prose(i, 60) if i % 4 else " ".join(w.upper() + "!!" for w in prose(i, 60).split(" "))) for i in range(600)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
