@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cranklog.llm.shared import saved_table
 from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, terminated
 
-DEPTH = 5
+DEPTH = 6
 #: A context seen only once says nothing about what usually follows it.
 LEAST_COUNT = 2
 #: Characters of context that every task knows.

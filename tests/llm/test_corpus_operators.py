@@ -189,6 +189,14 @@ def test_tree_keeps_rare_contexts_of_a_large_corpus(spark):
     assert got.score > -5
 
 
+def test_tree_uses_six_characters(spark):
+    """Made-up texts whose last letter depends on the letter six before."""
+    texts = [(i, f"{'ab'[i % 2]}ccccc{'xy'[i % 2]}") for i in range(400)]
+    table = spark.createDataFrame([*texts, (1000, "acccccy")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(table, table.where("doc_id < 400")).select("doc_id", "scored.score").collect()}
+    assert got[0] > got[1000] + 1
+
+
 def test_classifier_learns_from_good_and_unlabelled(spark):
     texts = [(i, prose(i, 60) if i % 4 else " ".join(w.upper() + "!!" for w in prose(i, 60).split(" "))) for i in range(600)]
     table = spark.createDataFrame(texts, "doc_id long, text string")
