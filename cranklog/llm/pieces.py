@@ -8,7 +8,8 @@ a segmentation is the same in every run and on every partitioning.
 
 Pieces never reach across a space or line break into the next word, so the
 lattice of a text falls apart into those of its words; equal words of a batch
-share one forward pass.  Everything works on bytes: a space stands for the
+share one forward pass.  Long words and lines without spaces fall apart further,
+but only at places that no piece spans.  Everything works on bytes: a space stands for the
 vocabulary's word mark, and bytes that no piece covers use the byte pieces.
 Decoding therefore gives back every text exactly.
 """
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from cranklog.llm.textscan import RangeHash, blocks, mix
 
-#: A run without a space or line break is cut after this many bytes.
-LONGEST = 32
+#: In words of more bytes, places that no piece spans are looked for.
+LONG_WORD = 32
 BLOCK_BYTES = 4 << 20
 WORD_MARK = "▁"
 
@@ -57,13 +58,12 @@ class Vocabulary:
             raise ValueError("the model needs byte pieces to write every text without loss")
         self.byte_ids = np.zeros(256, np.int32)
         self.byte_ids[[self.bytes[i][0] for i in single]] = single
-        #: Low enough to lose against any piece, high enough that LONGEST of
-        #: them in a row still are a positive double.
-        self.byte_weight = np.exp(-20.0)
+        #: Low enough to lose against any piece.
+        self.byte_weight = -20.0
 
         usable = [
             i for i in ids
-            if self.bytes[i] and not spm.is_byte(i) and len(self.bytes[i]) <= LONGEST
+            if self.bytes[i] and not spm.is_byte(i)
             and b"\n" not in self.bytes[i] and b" " not in self.bytes[i].lstrip(b" ")
         ]
         tails = {self.bytes[i][k:]: -1 for i in usable for k in range(1, len(self.bytes[i]))}
@@ -76,7 +76,7 @@ class Vocabulary:
         self.longest = max(map(len, tails))
         self.keys = np.append(keys[order], np.zeros(16, np.uint64))
         self.ids = np.append(found, np.full(16, -1, np.int32))
-        self.weights = np.where(self.ids >= 0, np.exp(np.maximum(weights, -19))[self.ids], 0)
+        self.weights = np.maximum(weights, -19)[self.ids]
         slots = self.keys[: len(order)] >> np.uint64(44)
         self.slots = np.searchsorted(slots, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
         self.crowd = np.bincount(slots.astype(np.int64), minlength=1 << 20).astype(np.int8)
@@ -102,26 +102,40 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _words(data: np.ndarray, offsets: np.ndarray, words: Vocabulary) -> np.ndarray:
     """Where the independent stretches of a block start."""
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == 32) & (data[:-1] != 32)) | (data[1:] == 10) | (data[:-1] == 10)
     cut[offsets] = True
     starts = np.flatnonzero(cut[:-1])
     lengths = np.diff(np.append(starts, len(data)))
-    if len(starts) and lengths.max() > LONGEST:
-        parts = -(-lengths // LONGEST)
-        inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        starts = np.repeat(starts, parts) + inner * LONGEST
-    return starts
+    long = lengths > LONG_WORD
+    if not long.any():
+        return starts
+    place = np.flatnonzero(np.repeat(long, lengths))
+    room = place - np.repeat(starts[long], lengths[long]) + 1
+    hashes, ends, longest = RangeHash(data), place + 1, np.ones(len(place), np.int64)
+    open_ = np.arange(len(place))
+    for size in range(1, words.longest + 1):
+        open_ = open_[room[open_] >= size]
+        found = words.find(hashes(ends[open_] - size, ends[open_]))
+        longest[open_[(found >= 0) & (words.ids[found] >= 0)]] = size
+        open_ = open_[found >= 0]
+        if not len(open_):
+            break
+    spans = np.bincount(ends - longest + 1, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
+    free = np.cumsum(spans)[place] == 0
+    cut[place[free]] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class Lattice(NamedTuple):
     """Weighted pieces of distinct words, grouped by where they end.
 
     The prefix of length t of word r is number ``level[t - 1] + r``.  ``reach``
-    is its weight; its last pieces are entries ``first[number]`` up to the next
-    number's, each with its part of that weight.
+    is its weight, in units of its heaviest last piece's part; its last pieces
+    are entries ``first[number]`` up to the next number's, each with its part of
+    that weight.
     """
 
     level: np.ndarray
@@ -133,9 +147,13 @@ class Lattice(NamedTuple):
 
 
 def _forward(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: Vocabulary) -> Lattice:
-    """Forward filtering over distinct words, longest first."""
+    """Forward filtering over distinct words, longest first.
+
+    Weights of prefixes are kept as logarithms, so that they do not vanish in
+    long words.
+    """
     hashes = RangeHash(data)
-    reach, counts, entries = [np.ones(len(starts))], [], []
+    logs, reach, counts, entries = [np.zeros(len(starts))], [], [], []
     for t in range(1, int(lengths.max(initial=0)) + 1):
         n = int(np.searchsorted(-lengths, -t, side="right"))
         ends, open_ = starts[:n] + t, np.arange(n)
@@ -144,39 +162,43 @@ def _forward(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: V
             found = words.find(hashes(ends[open_] - size, ends[open_]))
             if size == 1:
                 lone = np.flatnonzero((found < 0) | (words.ids[found] < 0))
-                hits.append((lone, words.byte_weight * reach[t - 1][lone], words.byte_ids[data[ends[lone] - 1]], 1))
+                hits.append((lone, words.byte_weight + logs[t - 1][lone], words.byte_ids[data[ends[lone] - 1]], 1))
             going = found >= 0
             open_, found = open_[going], found[going]
             real = words.ids[found] >= 0
             hit, found = open_[real], found[real]
-            hits.append((hit, words.weights[found] * reach[t - size][hit], words.ids[found], size))
+            hits.append((hit, words.weights[found] + logs[t - size][hit], words.ids[found], size))
             if not len(open_):
                 break
-        whole, count = np.zeros(n), np.zeros(n, np.int64)
+        most, whole, count = np.full(n, -np.inf), np.zeros(n), np.zeros(n, np.int64)
+        for rows, weight, _, _ in hits:
+            most[rows] = np.maximum(most[rows], weight)
         for rows, weight, _, _ in hits:
+            np.exp(weight - most[rows], out=weight)
             whole[rows] += weight
             count[rows] += 1
         free = np.cumsum(count) - count
         total = int(count.sum())
-        level = np.empty(total), np.empty(total, np.int32), np.empty(total, np.int8)
+        level = np.empty(total), np.empty(total, np.int32), np.empty(total, np.int16)
         for rows, *values in hits:
             for column, value in zip(level, values):
                 column[free[rows]] = value
             free[rows] += 1
+        logs.append(most + np.log(whole))
         reach.append(whole)
         counts.append(count)
         entries.append(level)
     weight, piece, size = (np.concatenate(x) for x in zip(*entries))
     levels = np.cumsum([0, *map(len, counts)])
     first = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
-    return Lattice(levels, np.concatenate(reach[1:]), first, weight, piece, size)
+    return Lattice(levels, np.concatenate(reach), first, weight, piece, size)
 
 
 def sample_pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts of a block in order, and where each text's begin."""
     if not len(data):
         return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-    starts = _words(data, offsets)
+    starts = _words(data, offsets, words)
     lengths = np.diff(np.append(starts, len(data)))
     _, first, which = np.unique(RangeHash(data)(starts, starts + lengths), return_index=True, return_inverse=True)
     order = np.argsort(-lengths[first], kind="stable")

@@ -17,7 +17,7 @@ from cranklog.llm.archives import archive_pages
 from cranklog.llm.mixing import mix_sources
 from cranklog.llm.near_duplicates import near_duplicates
 from cranklog.llm.nearest import nearest_neighbours
-from cranklog.llm.pieces import sampled_pieces, spelled_text
+from cranklog.llm.pieces import sample_pieces, sampled_pieces, spelled_text, vocabulary
 from cranklog.llm.quality import fit_quality, quality_score
 from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
@@ -151,6 +151,20 @@ def test_pieces_spell_every_text(docs):
     assert again[5, got_text(got, 5)] != again[6, got_text(got, 6)]
 
 
+def test_pieces_of_long_words_are_whole():
+    """Made-up lines without spaces: no character that has a piece falls apart
+    into bytes, and texts without any piece still are spelled."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        words = vocabulary(file.read())
+    draw = random.Random(3)
+    for text in (" " + "".join(draw.choices("山川田中人日月火水木", k=400)), " " + "\x01" * 300, " " + "x" * 900):
+        data = np.frombuffer(text.encode(), np.uint8)
+        pieces, _ = sample_pieces(data, np.array([0, len(data)]), np.ones(1, np.uint64), words)
+        spelled = [words.bytes[i] for i in pieces]
+        assert b"".join(spelled) == text.encode()
+        assert all(piece.decode() for piece in spelled)
+
+
 def got_text(got: list, doc_id: int) -> str:
     return next(r.text for r in got if r.doc_id == doc_id)
 
