@@ -16,7 +16,7 @@ from cranklog.llm.quality import QualityModel, fit_quality, quality_score
 from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
 from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
-from cranklog.llm.shared import in_fold, share
+from cranklog.llm.shared import in_fold
 from cranklog.llm.suffix_tree import score_texts
 from cranklog.session import fresh_path
 
@@ -68,16 +68,14 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "scored.*")
 
 
-def quality_rules(spark: SparkSession, root: str, trusted_rows: int = 10_000) -> DataFrame:
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document.
 
     The corpus side of the log ratio is counted over all documents, the
-    trusted side over about ``trusted_rows`` of those marked as good.
+    trusted side over all of those marked as good.
     """
     docs = table(spark, root, "documents")
-    labels = table(spark, root, "labels").where("quality = 1")
-    part = min(1.0, trusted_rows / max(1, labels.count()))
-    trusted = labelled_good(docs.where(share(F.col("doc_id"), part, 9)), labels, F.lit(True))
+    trusted = labelled_good(docs, table(spark, root, "labels"), F.lit(True))
     ratio = log_ratio(gram_counts(trusted), gram_counts(docs))
     measured = docs.select("doc_id", text_measures(F.col("text"), ratio).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
