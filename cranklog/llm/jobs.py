@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cranklog.llm.archives import archive_pages
+from cranklog.llm.centroids import cluster_vectors
+from cranklog.llm.conversation_trie import branched, ordered_turns, prefix_trie
 from cranklog.llm.mixing import mix_sources
 from cranklog.llm.near_duplicates import near_duplicates
 from cranklog.llm.nearest import nearest_neighbours
@@ -16,8 +18,9 @@ from cranklog.llm.quality import QualityModel, fit_quality, quality_score
 from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
 from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
-from cranklog.llm.shared import in_fold
+from cranklog.llm.shared import in_fold, saved
 from cranklog.llm.suffix_tree import score_texts
+from cranklog.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from cranklog.session import fresh_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -25,6 +28,19 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: Texts scored below this are not good enough to keep.
 GOOD = 0.3
 
+#: Hosts and paths whose pages are wanted, or not.
+URL_RULES = [
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+]
+
+#: Conversations come in families of so many ids; the first one's opening is shared.
+FAMILY = 100
+LONGEST_OPENING = 5
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -124,3 +140,28 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     SHA-256 of what is left."""
     cut = remove_repeated_bytes(table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages to keep by their addresses."""
+    pages = table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """What conversations share at their start, and what processing each shared
+    start only once would save.
+
+    Each family of conversations begins with turns of its first member; how many
+    is fixed by a conversation's id.
+    """
+    turns = saved(ordered_turns(table(spark, root, "conversations")))
+    conv = F.col("conv_id")
+    opening = F.crc32(conv.cast("string").cast("binary")) % (LONGEST_OPENING + 1)
+    shared = branched(turns, conv - conv % FAMILY, opening, LONGEST_OPENING)
+    return prefix_trie(shared, turns.where("place = 1").select("conv_id"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in eight clusters."""
+    return cluster_vectors(table(spark, root, "embeddings"))
