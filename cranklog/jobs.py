@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cranklog.functions.text import fold_type
-from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, refresh, reports, runs
-from cranklog.plans import convert, export, history_state, ingest, refresh_state
+from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, versions
+from cranklog.plans import convert, export, history_state, ingest, refresh_state, version_history
 from cranklog.session import checkpoint_dir, fresh_path
 from cranklog.sources import open_tables
 from cranklog.sources.folders import folder_records
@@ -358,6 +358,11 @@ def retirement_km_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.retirement_km_percentiles(reports.retired_distances(Fleet(spark, root, placed=False).chosen_summary))
 
 
+def part_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the parts of a type that last beyond each distance."""
+    return reports.part_survival(Fleet(spark, root, placed=False).chosen_summary)
+
+
 def approx_retirement_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of distance at retirement per type."""
     return reports.approx_retirement_quantiles(reports.retired_distances(Fleet(spark, root, placed=False).chosen_summary))
@@ -416,6 +421,17 @@ def overlapping_installations_job(spark: SparkSession, root: str) -> DataFrame:
     return intervals.overlapping_installations(Fleet(spark, root).spans)
 
 
+def bike_periods_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each component was on each bike, directly or through others."""
+    return periods.bike_periods(Fleet(spark, root).installations)
+
+
+def installation_distance_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each component was ridden during each period on a bike."""
+    f = Fleet(spark, root)
+    return periods.installation_distance(periods.bike_periods(f.installations), periods.bike_readings(f.bike_usage, f.complete))
+
+
 def tag_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """How often each ride tag is set, per tag column."""
     return intervals.tag_counts(Fleet(spark, root).elements)
@@ -602,10 +618,21 @@ def refresh_details_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_history_job(spark: SparkSession, root: str) -> DataFrame:
-    """One current-state row per component, upserted run batch by run batch."""
+    """One current-state row per component, brought up to date with all new runs."""
     f = Fleet(spark, root)
     candidates = history.history_rows(runs.landed_components(f.tables.component_records, f.tables.fetch_runs), f.complete)
-    return history_state.build_history(spark, fresh_path(spark, "history"), candidates)
+    root = fresh_path(spark, "history")
+    history_state.apply_runs(spark, root, candidates)
+    return history_state.read_history(spark, root)
+
+
+def component_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history of every component, one row per period of unchanged state."""
+    f = Fleet(spark, root)
+    checkpoint_dir(spark)
+    out = fresh_path(spark, "versions")
+    version_history.apply_runs(spark, out, f.complete, versions.observed_states(f.landed_bikes, f.landed_components))
+    return version_history.read_versions(spark, out)
 
 
 EXPORT_SQL = """

@@ -15,12 +15,16 @@ from cranklog.functions import instant
 from cranklog.functions.timestamps import days_between
 from cranklog.operators.runs import list_rank, run_order, winning_rows
 
+#: Any list that names an id counts before its being embedded in a bike.
+EMBEDDED_ONLY = 4
+
 
 def _rank_status():
     return (
         F.when(F.col("rank") == 0, F.lit("not_installed"))
         .when(F.col("rank") == 1, F.lit("installed"))
         .when(F.col("rank") == 2, F.lit("retired"))
+        .when(F.col("rank") == EMBEDDED_ONLY, F.lit("installed"))
     )
 
 
@@ -28,7 +32,7 @@ def run_statuses(landed_bikes: DataFrame, landed_components: DataFrame) -> DataF
     """(run_id, id, status) of every id present in a run: its winning list, or
     'installed' when it is only embedded in a bike."""
     lists = landed_components.select("run_id", "id", list_rank().alias("rank"))
-    emb = landed_bikes.select("run_id", F.explode("components.id").alias("id"), F.lit(1).alias("rank"))
+    emb = landed_bikes.select("run_id", F.explode("components.id").alias("id"), F.lit(EMBEDDED_ONLY).alias("rank"))
     best = lists.unionByName(emb).groupBy("run_id", "id").agg(F.min("rank").alias("rank"))
     return best.select("run_id", "id", _rank_status().alias("status"))
 

@@ -60,8 +60,8 @@ def overlapping_installations(spans: DataFrame, bucket_days: int = DEFAULT_BUCKE
 
     Intervals run from added to removed, or without end when open; an
     unreadable removal time leaves the row out.  Touching intervals do not
-    overlap.  Open intervals are listed up to the latest added time of their
-    component, the last moment another interval can start.
+    overlap.  Intervals are listed up to the latest added time of their
+    component at most, the last moment another interval can start.
     """
     base = first_per_installation(spans).where(
         F.col("added").isNotNull() & (F.col("open") | F.col("removed").isNotNull()) & F.col("component_id").isNotNull()
@@ -74,7 +74,7 @@ def overlapping_installations(spans: DataFrame, bucket_days: int = DEFAULT_BUCKE
         "added",
         F.when(F.col("open"), F.lit(None).cast("timestamp")).otherwise(F.col("removed")).alias("end"),
         F.floor(F.unix_micros("added") / width).alias("b0"),
-        F.floor(F.unix_micros(F.when(F.col("open"), F.col("last_added")).otherwise(F.col("removed"))) / width).alias("b1"),
+        F.floor(F.unix_micros(F.when(F.col("open"), F.col("last_added")).otherwise(F.least("removed", "last_added"))) / width).alias("b1"),
     )
     # an interval that ends before it starts can only overlap at its start
     listed = b.select("component_id", "id", "added", "end", F.explode(F.sequence("b0", F.greatest("b0", "b1"))).alias("bucket"))

@@ -211,6 +211,24 @@ def retirement_km_percentiles(retired: DataFrame) -> DataFrame:
     )
 
 
+def part_survival(rows: DataFrame) -> DataFrame:
+    """Estimated share of parts that last longer than each distance, per type.
+
+    Parts still in use count as lasting at least as far as they have been ridden
+    (the product-limit estimate), so that young fleets don't read too low.  Rows are
+    first counted per distance; the running totals and the running product go over
+    distinct distances.
+    """
+    counted = rows.where(F.col("km_c").isNotNull()).groupBy("type", "km_c").agg(
+        F.count(F.lit(1)).alias("parts"), F.count_if(F.col("status") == "retired").alias("retired")
+    )
+    farther = Window.partitionBy("type").orderBy(F.desc("km_c"))
+    retired = counted.withColumn("at_risk", F.sum("parts").over(farther)).where("retired > 0")
+    nearer = Window.partitionBy("type").orderBy("km_c")
+    lasting = F.product((F.col("at_risk") - F.col("retired")) / F.col("at_risk")).over(nearer)
+    return retired.select("type", scaled("km_c").alias("km"), "at_risk", "retired", lasting.alias("survival"))
+
+
 def approx_retirement_quantiles(retired: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50 and p90 of distance at retirement per type.
 
@@ -263,12 +281,13 @@ def wear_rate_fit(life: DataFrame) -> DataFrame:
     """
     t = life.where((F.col("days") > 0) & F.col("distance_km").isNotNull()).select("type", F.col("days").alias("x"), F.col("distance_km").alias("y"))
     means = t.groupBy("type").agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"))
-    c = t.join(means, "type").select("type", "n", "mx", "my", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"))
+    c = t.join(means, "type").select("type", "n", "mx", "my", "y", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"))
     s = c.groupBy("type", "n", "mx", "my").agg(
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
         (F.max("dx") - F.min("dx")).alias("xrange"),
+        (F.max("y") - F.min("y")).alias("yrange"),
     )
     s = s.where((F.col("n") >= 2) & (F.col("xrange") > 0) & (F.col("sxx") > 0))
     slope = F.col("sxy") / F.col("sxx")
@@ -277,7 +296,7 @@ def wear_rate_fit(life: DataFrame) -> DataFrame:
         "n",
         slope.alias("slope_km_per_day"),
         (F.col("my") - slope * F.col("mx")).alias("intercept_km"),
-        F.when(F.col("syy") > 0, 1 - (F.col("syy") - slope * F.col("sxy")) / F.col("syy")).alias("r2"),
+        F.when(F.col("yrange") > 0, 1 - (F.col("syy") - slope * F.col("sxy")) / F.col("syy")).alias("r2"),
     )
 
 

@@ -1,9 +1,9 @@
 """Keep one current-state row per component, upserted as runs arrive.
 
-Runs are applied in arrival batches.  Each batch merges the winning rows of
-its runs into the previous version of the state and writes the next
-version, together with the log of applied runs; runs already in the log are
-skipped, so applying a run twice changes nothing.  The state of an id is
+All runs that have landed since are applied together: their winning rows are
+merged into the previous version of the state, and the next version is written
+together with the log of applied runs.  Runs already in the log are skipped, so
+applying a run twice changes nothing.  The state of an id is
 that of its latest run by (started_at, run_id), so the order in which runs
 arrive does not matter.
 """
@@ -11,7 +11,6 @@ arrive does not matter.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cranklog.operators import history
 from cranklog.plans import storage
@@ -33,35 +32,10 @@ def apply_runs(spark: SparkSession, state_root: str, candidates: DataFrame) -> s
     path = f"{state_root}/v={storage.next_version(spark, state_root)}"
     merged.write.mode("errorifexists").parquet(f"{path}/state")
     runs.write.mode("errorifexists").parquet(f"{path}/runs")
-    _mark_complete(spark, path)
+    storage.mark_complete(spark, path)
     return path
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(p, True).close()
-
-
-def arrival_batches(runs: DataFrame) -> list[str]:
-    """Calendar quarters of run start times, in order: the arrival batches.
-
-    The list holds one short key per quarter of the data's time span, not data
-    rows, so it is safe to bring to the driver.
-    """
-    q = runs.select(F.date_format(F.date_trunc("quarter", "started_at"), "yyyy-MM").alias("q")).distinct()
-    return sorted(r.q for r in q.collect())
-
-
-def build_history(spark: SparkSession, state_root: str, candidates: DataFrame) -> DataFrame:
-    """Upsert all candidates batch by batch and return the published history."""
-    keyed = candidates.withColumn("_q", F.date_format(F.date_trunc("quarter", "started_at"), "yyyy-MM"))
-    for q in arrival_batches(candidates):
-        apply_runs(spark, state_root, keyed.where(F.col("_q") == q).drop("_q"))
-    return read_history(spark, state_root)
-
-
 def read_history(spark: SparkSession, state_root: str) -> DataFrame:
     """The published columns of the newest history version."""
     current = storage.latest_version(spark, state_root)

@@ -74,6 +74,12 @@ def versions(spark: SparkSession, root: str, complete: bool = True) -> list[int]
     return sorted(found)
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a version folder that holds several tables as complete."""
+    p, fs = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version, or None."""
     v = versions(spark, root)

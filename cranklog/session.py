@@ -35,12 +35,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings every job relies on: UTC session time, AQE, and
-    groupings that are dealt out by all of their keys, so that the rows of one
-    large run spread over many tasks."""
+    """Pin the settings every job relies on: UTC session time, AQE, groupings
+    that are dealt out by all of their keys, so that the rows of one large run
+    spread over many tasks, and JSON objects in which the last value of a repeated
+    key counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.requireAllClusterKeysForDistribution", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -26,10 +26,10 @@ emb AS (
   )
 ),
 stat AS (
-  SELECT run_id, id, CASE min(r) WHEN 0 THEN 'not_installed' WHEN 1 THEN 'installed' WHEN 2 THEN 'retired' END AS status FROM (
+  SELECT run_id, id, CASE min(r) WHEN 0 THEN 'not_installed' WHEN 1 THEN 'installed' WHEN 2 THEN 'retired' ELSE 'installed' END AS status FROM (
     SELECT run_id, id, CASE list WHEN 'not_installed' THEN 0 WHEN 'installed' THEN 1 WHEN 'retired' THEN 2 ELSE 3 END AS r FROM lc
     UNION ALL
-    SELECT run_id, id, 1 FROM emb
+    SELECT run_id, id, 3 FROM emb
   ) GROUP BY run_id, id
 ),
 pairs AS (

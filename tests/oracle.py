@@ -11,11 +11,9 @@ import datetime as dt
 import json
 import math
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "cranklog" / "sql"
 TABLES = [
     "fetch_runs",
     "bike_records",
@@ -23,18 +21,11 @@ TABLES = [
     "detail_files",
     "component_payloads",
     "installation_payloads",
+    "download_folders",
 ]
 JSON_COLUMNS = {"ride_tags", "included_ride_tags", "excluded_ride_tags"}
 
 
-def oracle_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
-def has_oracle(name: str) -> bool:
-    return (SQL_DIR / f"{name}.sql").exists()
-
-
 def _norm(v, json_text: bool = False):
     if v is None:
         return None
