@@ -16,6 +16,7 @@ Decoding therefore gives back every text exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -29,7 +30,8 @@ from cranklog.llm.textscan import RangeHash, blocks, mix
 
 #: In words of more bytes, places that no piece spans are looked for.
 LONG_WORD = 32
-BLOCK_BYTES = 4 << 20
+#: Bytes that are segmented at a time, in longer texts up to the next space.
+BLOCK_BYTES = 512 << 10
 WORD_MARK = "▁"
 
 
@@ -230,6 +232,33 @@ def sample_pieces(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, words
     return out[places], np.searchsorted(places, offsets)
 
 
+def _slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut a long text where words begin, so that it needs no more memory than
+    short ones."""
+    at = 0
+    while at < len(data):
+        to, ahead = at + BLOCK_BYTES, 0
+        while to < len(data):
+            near = data[to - 1 : to + BLOCK_BYTES]
+            free = np.flatnonzero(((near[1:] == 32) & (near[:-1] != 32)) | (near[1:] == 10) | (near[:-1] == 10))
+            if len(free):
+                ahead = int(free[0])
+                break
+            to += BLOCK_BYTES
+        to = min(len(data), to + ahead)
+        yield at, to
+        at = to
+
+
+def sample_text(data: np.ndarray, key: np.ndarray, words: Vocabulary) -> np.ndarray:
+    """Piece ids of one text of any length."""
+    parts = [
+        sample_pieces(data[a:b], np.array([0, b - a]), key + np.full(1, a, np.uint64) * np.uint64(0x9E3779B97F4A7C15), words)[0]
+        for a, b in _slices(data)
+    ]
+    return np.concatenate(parts)
+
+
 def sampled_pieces(key: Column, text: Column, model: bytes, seed: int = 0) -> Column:
     """Piece ids of one sampled segmentation per row.
 
@@ -241,10 +270,14 @@ def sampled_pieces(key: Column, text: Column, model: bytes, seed: int = 0) -> Co
     @F.arrow_udf("array<int>")
     def encode(keys: pa.Array, texts: pa.Array) -> pa.Array:
         words, seeds = vocabulary(model), mix(keys.to_numpy().view(np.uint64))
-        done = [
-            sample_pieces(block.data, block.offsets, seeds[block.first : block.first + block.texts], words)
-            for block in blocks(texts, BLOCK_BYTES)
-        ]
+        done = []
+        for block in blocks(texts, BLOCK_BYTES):
+            own = seeds[block.first : block.first + block.texts]
+            if len(block.data) > BLOCK_BYTES:
+                ids = sample_text(block.data, own, words)
+                done.append((ids, np.array([0, len(ids)])))
+            else:
+                done.append(sample_pieces(block.data, block.offsets, own, words))
         return pa.concat_arrays([pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids)) for ids, at in done])
 
     marked = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")
