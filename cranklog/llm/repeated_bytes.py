@@ -33,6 +33,9 @@ GRAM = 32
 #: Grams in a window, and columns of a string lined up at its anchor.
 PLACES = LENGTH - GRAM + 1
 COLUMNS = PLACES - 1 + LENGTH
+#: Bytes scanned at a time, and enough bits to number them.
+SLICE = 512 << 10
+PLACE_BITS = np.uint64(20)
 #: Strings written to the column file at a time.
 ROWS = 4096
 
@@ -44,7 +47,7 @@ def anchored(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     nothing = np.zeros(0, np.int64)
     if n < PLACES:
         return nothing, nothing, nothing, nothing
-    bits = np.uint64(len(block.data).bit_length())
+    bits = PLACE_BITS
     starts = np.arange(n)
     keys = RangeHash(block.data)(starts, starts + GRAM) >> bits << bits | starts.astype(np.uint64)
     padded = np.full(-(-n // PLACES) * PLACES, np.iinfo(np.uint64).max, np.uint64)
@@ -67,20 +70,36 @@ def anchored(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return places[inside[first]], inside[first], inside[last], text[first]
 
 
+def _slices(block: Block) -> Iterator[tuple[Block, int, tuple[np.ndarray, ...]]]:
+    """The anchors of a block, part by part if it is one long text: (part, where
+    it begins, anchors).
+
+    Only the last anchor of a part can have more windows behind the part's end, so
+    the next part begins with the first of them.
+    """
+    at, size = 0, len(block.data)
+    while size - at > SLICE:
+        part = Block(block.data[at : at + SLICE], np.array([0, SLICE]), block.first)
+        found = anchored(part)
+        yield part, at, tuple(x[:-1] for x in found)
+        at += int(found[1][-1])
+    part = Block(block.data[at:], np.array([0, size - at]), block.first) if at else block
+    yield part, at, anchored(part)
+
+
 def _anchors(docs: DataFrame) -> DataFrame:
     """Every anchored string: its anchor's hash, its own hash, and where it is."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                place, first, last, text = anchored(block)
-                hashes, begin = RangeHash(block.data), block.offsets[text]
+            for part, at, (place, first, last, text) in (s for block in blocks(batch.column(1), SLICE) for s in _slices(block)):
+                hashes, begin = RangeHash(part.data), part.offsets[text] - at
                 same = hashes(first, last + LENGTH) ^ (place - first).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         signed(hashes(place, place + GRAM)),
                         signed(same),
-                        batch.column(0).take(pa.array(text + block.first)),
+                        batch.column(0).take(pa.array(text + part.first)),
                         *(pa.array(x - begin) for x in (place, first, last)),
                     ],
                     ["anchor", "same", "doc_id", "place", "first", "last"],
