@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cranklog.llm.shared import connected, saved, saved_table
@@ -184,9 +184,11 @@ def _sets_of(classes: DataFrame, pairs: DataFrame, docs: DataFrame, size: int) -
                     ["class", "grams"],
                 )
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select("doc_id")
-    texts = _texts(docs).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("text")
-    return saved_table(texts.mapInArrow(compute, "class long, grams binary"))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class")
+    texts = _texts(docs).join(wanted, "doc_id", "left_semi").select("text")
+    # Another text may have the same id.
+    sets = texts.mapInArrow(compute, "class long, grams binary").join(wanted, "class", "left_semi")
+    return saved_table(sets.dropDuplicates(["class"]))
 
 
 def _still_apart(lists: DataFrame, roots: DataFrame) -> DataFrame:
@@ -226,16 +228,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     reachable by links.  Case of A-Z is ignored.  A text with fewer words than
     ``size`` is one gram; NULL texts and texts without words link with nothing
     and are their own component.  Rows that repeat a doc_id each get a row.
-    Rows with a NULL doc_id may link others but never name a component.
+    Rows with a NULL doc_id belong to the component of an equal text that has
+    one, and link nothing themselves.
     """
     described = saved(_describe(docs, size))
     documents = described.where("slice IS NULL").select("doc_id", "grams", "class")
     classes = saved(documents.where("grams > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
 
-    entries = saved_table(_prefixes(docs, size, percent, _gram_counters(described)))
-    shared = entries.groupBy("gram").count().where("count > 1").select("gram")
-    lists = entries.join(shared, "gram").select("gram", F.struct("class", "n", "pos").alias("e")).distinct()
-    lists = saved_table(lists)
+    # Most grams lead to one class only; those go where all of a gram's entries meet.
+    entries, meeting = _prefixes(docs, size, percent, _gram_counters(described)), Window.partitionBy("gram")
+    entries = entries.withColumn("low", F.min("class").over(meeting)).withColumn("high", F.max("class").over(meeting)).where("low < high")
+    lists = saved_table(entries.select("gram", F.struct("class", "n", "pos").alias("e")).distinct())
 
     links = saved(lists.select(F.col("e.class").alias("a"), F.col("e.class").alias("b")).limit(0))
     tried, roots, turn, more = links, links.toDF("node", "root"), 0, True
