@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from cranklog.session import checkpoint_dir, fresh_path
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: 4 MB.
+FILTER_BITS = 1 << 25
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write a result to the shared checkpoint folder and read on from there,
@@ -39,6 +44,29 @@ def share(name: Column, part: float, seed: int) -> Column:
     return F.pmod(F.xxhash64(name, F.lit(seed)), F.lit(1 << 30)) < F.lit(int(part * (1 << 30)))
 
 
+def probably_in(key: Column, keys: DataFrame) -> Column:
+    """True for every key in the one column of ``keys`` and for few others.
+
+    Keeps most other rows from being moved before an exact join.  All keys are
+    noted in a table of ``FILTER_BITS`` bits, which has one size whatever their
+    number; the more keys, the more others pass.
+    """
+    wanted = F.pmod(F.xxhash64(keys.columns[0]), F.lit(FILTER_BITS))
+    rows = keys.select(F.bitmap_bucket_number(wanted).alias("bucket"), F.bitmap_bit_position(wanted).alias("bit"))
+    table = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for bucket, bits in rows.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
+        table[bucket - 1] = np.frombuffer(bits, np.uint8)
+    sent = keys.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("boolean")
+    def noted(buckets: pa.Array, bits: pa.Array) -> pa.Array:
+        bit = bits.to_numpy()
+        return pa.array(sent.value[buckets.to_numpy() - 1, bit >> 3] >> (bit & 7) & 1 == 1)
+
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    return noted(F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph given as (a, b): (node, root).
 
