@@ -23,8 +23,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cranklog.llm.shared import saved_table
 from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, terminated
@@ -107,6 +109,15 @@ def _unpacked(data: pa.Scalar, kind: type) -> np.ndarray:
     return np.ascontiguousarray(numbers.T).view(kind).ravel()
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending numbers as differences, which are small."""
+    return _packed(np.diff(keys, prepend=keys[:1] * 0))
+
+
+def _unpacked_keys(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.uint64), dtype=np.uint64)
+
+
 def _branches(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Deal sorted grams out by their nearest three characters: the order that
     puts each branch's together, the branches, and where they begin and end."""
@@ -143,7 +154,7 @@ def gram_counts(docs: DataFrame, count: int) -> DataFrame:
             parts.clear()
             order, found, at = _branches(keys, count)
             keys, n = keys[order], n[order]
-            pieces = [[_packed(x[a:b]) for a, b in zip(at[:-1], at[1:])] for x in (keys, n)]
+            pieces = [[pack(x[a:b]) for a, b in zip(at[:-1], at[1:])] for x, pack in ((keys, _packed_keys), (n, _packed))]
             return pa.RecordBatch.from_arrays([pa.array(found), *(pa.array(x, pa.binary()) for x in pieces)], ["branch", "grams", "n"])
 
         for batch in batches:
@@ -226,7 +237,7 @@ def fit_top(counts: DataFrame) -> Top:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = [
-                (_unpacked(g, np.uint64) & (NEAREST[TOP] | CHARACTER), _unpacked(n, np.int64))
+                (_unpacked_keys(g) & (NEAREST[TOP] | CHARACTER), _unpacked(n, np.int64))
                 for g, n in zip(batch.column(0), batch.column(1))
             ]
             if parts:
@@ -240,38 +251,35 @@ def fit_top(counts: DataFrame) -> Top:
     return Top(top.chance, grow(keys, n, top, range(1, TOP + 1)))
 
 
-def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
-    """Log10 probability of each of ``texts`` (row, text) under the tree learned
-    from ``training``: (row, score)."""
-    spark = texts.sparkSession
+def packed_texts(block: Block, rows: np.ndarray) -> list:
+    """The characters of a block's texts, with the texts' row numbers: a pack."""
+    return [int(rows[0]), rows.tobytes(), _packed(characters(block.lowered()))]
+
+
+def tree_scores(packs: DataFrame, training: DataFrame) -> DataFrame:
+    """Log10 probability of each text in ``packs`` (pack, rows, chars) under the tree
+    learned from ``training``: (row, score)."""
+    spark = packs.sparkSession
     count = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = saved_table(gram_counts(training, count))
     sent = spark.sparkContext.broadcast(fit_top(counts))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(1)):
-                chars = characters(block.lowered())
-                rows = batch.column(0).slice(block.first, block.texts).to_numpy()
-                columns = [pa.array([int(rows[0])]), pa.array([rows.tobytes()]), pa.array([_packed(chars)])]
-                yield pa.RecordBatch.from_arrays(columns, ["pack", "rows", "chars"])
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, chars in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys = np.unique(grams(_unpacked(chars, np.uint8)))
                 order, found, at = _branches(keys, count)
                 keys = keys[order]
-                asked = pa.array([_packed(keys[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
+                asked = pa.array([_packed_keys(keys[a:b]) for a, b in zip(at[:-1], at[1:])], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(found)), pa.array(found), asked], ["pack", "branch", "asked"])
 
     def answer(known: pa.Table, wanted: pa.Table) -> pa.Table:
         top = sent.value
-        parts = [(_unpacked(g, np.uint64), _unpacked(n, np.int64)) for g, n in zip(known["grams"], known["n"])]
+        parts = [(_unpacked_keys(g), _unpacked(n, np.int64)) for g, n in zip(known["grams"], known["n"])]
         levels = grow(*_add_up(parts), top, range(TOP + 1, DEPTH + 1)) if parts and wanted.num_rows else []
         logs = []
         for asked in wanted["asked"]:
-            keys = _unpacked(asked, np.uint64)
+            keys = _unpacked_keys(asked)
             chance = predict(top.chance[(keys & CHARACTER).astype(np.int64)], keys, top.levels, 1)
             logs.append(np.log10(predict(chance, keys, levels, TOP + 1)).astype(np.float32).tobytes())
         return pa.table({"pack": wanted["pack"], "branch": wanted["branch"], "logs": pa.array(logs, pa.binary())})
@@ -290,7 +298,6 @@ def tree_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
         starts = np.concatenate(([0], np.flatnonzero(chars == END)[:-1] + 1))
         return pa.table({"row": np.frombuffer(packs["rows"][0].as_buffer(), np.int64), "score": np.add.reduceat(each, starts)})
 
-    packs = saved_table(texts.select("row", "text").mapInArrow(pack, "pack long, rows binary, chars binary"))
     asked = packs.select("pack", "chars").mapInArrow(ask, "pack long, branch int, asked binary")
     answers = counts.groupBy("branch").cogroup(asked.groupBy("branch")).applyInArrow(answer, "pack long, branch int, logs binary")
     return packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(add, "row long, score double")
@@ -315,12 +322,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         tuple(c.to_numpy() for c in common.columns) if common else (np.zeros(0, np.int64), np.zeros(0, np.int64))
     )
 
-    @F.arrow_udf("n_tokens long, known long, base double, rare array<long>")
-    def compute(texts: pa.Array) -> pa.Array:
+    others = [c for c in docs.columns if c != "text"]
+    places = [f"c{i}" for i in range(len(others))]
+    counted = ["row", "n_tokens", "known", "base", "rare"]
+    packed = ["pack", "rows", "chars"]
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's counts, and after those of a block its pack."""
         keys, often = sent.value
         logs = np.log10(np.append(often, 0) + 0.5)
-        done = []
-        for block in blocks(texts):
+        number = TaskContext.get().partitionId() << 33
+        for batch, block in ((batch, block) for batch in batches for block in blocks(batch.column("text"))):
+            numbers = np.arange(number, number + block.texts)
+            number += block.texts
             starts, ends = block.words()
             hashes = RangeHash(block.lowered().data)(starts, ends)
             at = block.bounds(starts)
@@ -330,33 +344,35 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
             known = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
             rare = np.concatenate(([0], np.cumsum(np.bincount(text[~known], minlength=block.texts)))).astype(np.int32)
-            done.append(
-                pa.StructArray.from_arrays(
-                    [
-                        pa.array(size + 1),
-                        pa.array(np.bincount(text[known], minlength=block.texts)),
-                        pa.array(np.bincount(text[known], logs[place[known]], block.texts)),
-                        pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known])),
-                    ],
-                    ["n_tokens", "known", "base", "rare"],
-                )
-            )
-        return pa.concat_arrays(done)
+            own = batch.slice(block.first, block.texts).select(places)
+            counts = [
+                pa.array(numbers),
+                pa.array(size + 1),
+                pa.array(np.bincount(text[known], minlength=block.texts)),
+                pa.array(np.bincount(text[known], logs[place[known]], block.texts)),
+                pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~known])),
+            ]
+            kinds = [pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([*own.columns, *counts, *(pa.nulls(block.texts, k) for k in kinds)], [*places, *counted, *packed])
+            empty = [pa.nulls(1, c.type) for c in [*own.columns, *counts]]
+            pack = [pa.array([value], kind) for value, kind in zip(packed_texts(block, numbers), kinds)]
+            yield pa.RecordBatch.from_arrays([*empty, *pack], [*places, *counted, *packed])
 
-    others = [c for c in docs.columns if c != "text"]
-    places = [f"c{i}" for i in range(len(others))]
     rows = docs.select(*(F.col(c).alias(p) for c, p in zip(others, places)), terminated(F.col("text")).alias("text"))
-    rows = saved_table(rows.withColumn("s", compute("text")).withColumn("row", F.monotonically_increasing_id()))
-    scores = tree_scores(rows, training)
+    fields = [T.StructField(p, docs.schema[c].dataType) for c, p in zip(others, places)]
+    added = T.StructType.fromDDL("row long, n_tokens long, known long, base double, rare array<long>, pack long, rows binary, chars binary")
+    read = saved_table(rows.mapInArrow(compute, T.StructType([*fields, *added.fields])))
+    rows = read.where("row IS NOT NULL").drop(*packed)
+    scores = tree_scores(read.where("pack IS NOT NULL").select(packed), training)
     rare = (
-        rows.select("row", F.explode("s.rare").alias("word")).join(words, "word", "left").groupBy("row")
+        rows.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("base"), F.count("n").alias("known"))
     )
     scored = F.struct(
-        F.col("s.n_tokens").alias("n_tokens"),
-        (F.col("s.known") + F.coalesce(rare["known"], F.lit(0))).alias("n_known"),
+        rows["n_tokens"],
+        (rows["known"] + F.coalesce(rare["known"], F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("s.base") + F.coalesce(rare["base"], F.lit(0.0)) - F.col("s.n_tokens") * spread).alias("base_score"),
+        (rows["base"] + F.coalesce(rare["base"], F.lit(0.0)) - rows["n_tokens"] * spread).alias("base_score"),
         scores["score"].alias("score"),
     )
     return rows.join(scores, "row").join(rare, "row", "left").select(*places, scored.alias("scored")).toDF(*others, "scored")
