@@ -32,10 +32,11 @@ MARGIN = 2.1
 
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, v) without vectors that are NULL, zero, of another length than
-    most, or hold NULL or non-finite components."""
+    most, or hold NULL or non-finite components, and without those that have no
+    vec_id."""
     v = F.col("v")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select("vec_id", F.col("embedding").alias("v")).where(v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
+    rows = vectors.select("vec_id", F.col("embedding").alias("v")).where(F.col("vec_id").isNotNull() & v.isNotNull() & finite & F.exists(v, lambda x: x != 0))
     width = rows.agg(F.mode(F.size("v"))).first()[0]
     return rows.where(F.size("v") == F.lit(width or 0))
 
@@ -125,8 +126,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
 
     Both have ``vec_id`` and ``embedding``.  A row is no neighbour of a query
     with its own vec_id.  Vectors that ``usable`` leaves out take no part.
-    Each query looks into the share ``probe`` of all lists; ``score`` is the
-    inner product in double precision.  Rows that repeat a vec_id count once.
+    Each query looks into the share ``probe`` of all lists, and if it finds fewer
+    than ``k`` rows there, into all lists without leaving any row out; ``score`` is
+    the inner product in double precision.  Rows that repeat a vec_id count once.
     """
     spark = vectors.sparkSession
     rows = saved_table(usable(vectors).dropDuplicates(["vec_id"]))
@@ -137,9 +139,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
     sampled = rows.where(share(F.col("vec_id"), min(1.0, SAMPLE / count), 3) | F.lit(count <= SAMPLE)).select("v").toArrow()
     lists = int(np.clip(np.sqrt(count) / 2, 1, 1024))
     index = spark.sparkContext.broadcast(Index(_matrix(sampled.column(0).combine_chunks()), float(np.sqrt(longest)), lists))
-    probes = max(1, round(probe * lists))
 
-    def place(asked: bool):
+    def place(asked: bool, probes: int = 1):
         def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model = index.value
             for batch in batches:
@@ -149,8 +150,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
                         plain = _matrix(part.column(1))
                         # a query has no missing length of its own
                         turned = np.column_stack([plain, np.zeros(len(plain), np.float32)]) @ model.turn if asked else model.rotated(plain)
-                        near = model.near(turned, probes if asked else 1)
-                        reach = model.reach(turned, near, k) if asked else np.zeros(len(plain), np.float32)
+                        near = model.near(turned, probes)
+                        reach = model.reach(turned, near, k) if asked and probes < lists else np.full(len(plain), np.inf, np.float32)
                         row = pa.array(np.repeat(np.arange(len(plain)), near.shape[1]))
                         wide = pa.ListArray.from_arrays(np.arange(0, turned.size + 1, turned.shape[1], dtype=np.int32), pa.array(turned.ravel()))
                         yield pa.RecordBatch.from_arrays(
@@ -163,7 +164,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
     schema = "list int, id long, reach float, v array<float>, r array<float>"
     asked = usable(queries).dropDuplicates(["vec_id"])
     blocks = _packed(rows.select("vec_id", F.col("v").cast("array<float>")).mapInArrow(place(False), schema), BLOCK)
-    packs = _packed(asked.select("vec_id", F.col("v").cast("array<float>")).mapInArrow(place(True), schema), PACK)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,8 +182,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, prob
                     found.append((np.full(len(best), number), ids[alive][best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    pairs = blocks.join(packs.toDF("list", "q_ids", "q_reach", "q_v", "q_r"), "list").select("ids", "v", "r", "q_ids", "q_reach", "q_v", "q_r")
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def best(asked: DataFrame, probes: int) -> DataFrame:
+        packs = _packed(asked.select("vec_id", F.col("v").cast("array<float>")).mapInArrow(place(True, probes), schema), PACK)
+        pairs = blocks.join(packs.toDF("list", "q_ids", "q_reach", "q_v", "q_r"), "list").select("ids", "v", "r", "q_ids", "q_reach", "q_v", "q_r")
+        found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    first = saved_table(best(asked, max(1, round(probe * lists))))
+    enough = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = saved_table(asked.join(enough, "vec_id", "left_anti"))
+    if short.isEmpty():
+        return first
+    return first.join(enough.toDF("query_id"), "query_id", "left_semi").union(best(short, lists))
