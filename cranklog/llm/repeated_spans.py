@@ -158,9 +158,10 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     alike; texts without a doc_id are neither compared nor cut.
     """
     runs = saved_table(_runs(docs))
-    repeated = runs.groupBy("run").count().where("count > 1").select("run")
+    # Saved, so that the joins can split the rows of a very common run.
+    repeated = saved_table(runs.groupBy("run").count().where("count > 1").select("run"))
     repeats = saved_table(runs.join(repeated, "run"))
-    first = repeats.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    first = saved_table(repeats.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first")))
     cuts = (
         repeats.join(first, "run")
         .where(F.struct("doc_id", "at") != F.col("first"))
