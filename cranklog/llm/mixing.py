@@ -78,7 +78,8 @@ def mix_sources(
     """Add the mix's decision to every row of ``docs``.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  The result has these
-    and all other columns of ``docs``, followed by the struct ``mix``:
+    and all other columns of ``docs``, followed by the struct ``mix``
+    (in place of a column of that name):
     ``size`` (words), ``source_size``, ``target`` (both of the source) and
     ``taken`` (words the mix takes, repeats counted: a multiple of ``size``).
 
@@ -104,7 +105,8 @@ def mix_sources(
 
     running = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranges.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0)))
-    last = (
+    # Saved, so that the keys of one source are dealt out by range as well.
+    last = saved(
         sums.join(targets, same_source(sums, targets))
         .where((F.col("left") > 0) & (F.col("before") < F.col("left")) & (F.col("before") + F.col("words") >= F.col("left")))
         .select(sums["source"], "range", "before", "left")
