@@ -80,8 +80,14 @@ def _blocks(vectors: DataFrame) -> DataFrame:
 
     kind = vectors.schema["vec_id"].dataType.simpleString()
     packed = vectors.mapInArrow(pack, f"block long, ids array<{kind}>, data binary")
-    parts = max(packed.sparkSession.sparkContext.defaultParallelism, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return saved(packed.repartition(parts, "block").sortWithinPartitions("block"))
+    conf = packed.sparkSession.conf
+    parts = max(packed.sparkSession.sparkContext.defaultParallelism, int(conf.get("spark.sql.shuffle.partitions")))
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")  # else the checkpoint forgets how its rows are dealt out
+    try:
+        return saved(packed.repartition(parts, "block").sortWithinPartitions("block"))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def nearest_centroids(data: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
