@@ -19,6 +19,11 @@ from cranklog.llm.repeated_spans import remove_repeated_spans
 from cranklog.llm.shared import saved_table
 
 
+def _aside(docs: DataFrame, name: str) -> DataFrame:
+    """Rename a column that has the name of one that a stage adds."""
+    return docs.withColumnRenamed(name, f"{name} of the documents")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return docs.where(quality_score(F.col("text"), jobs.quality_model(spark, sf_dir)) >= jobs.GOOD)
@@ -27,25 +32,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of rows that repeat its id one stays; documents without an id all stay.
+    Of rows that repeat id and text one stays; documents without an id all stay.
     """
     groups = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
     rest = docs.where("doc_id IS NOT NULL").join(groups, "doc_id", "left_anti").select(docs.columns)
-    return rest.dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    return rest.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier in the corpus; a document that had words
     and loses all of them goes."""
-    cut = remove_repeated_spans(docs).where("spans.removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'").drop("spans")
+    cut = remove_repeated_spans(_aside(docs, "spans")).where("spans.removed = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    cut = cut.drop("spans").toDF(*docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until every source has its target share."""
-    mixed = mix_sources(docs)
+    mixed = mix_sources(_aside(docs, "mix"))
     copies = F.when(F.col("mix.size") > 0, F.col("mix.taken") / F.col("mix.size")).otherwise(0).cast("int")
-    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("copy of the row")).drop("copy of the row")
+    kept = [c for c in mixed.columns if c != "mix"]
+    return mixed.select(*kept, F.explode(F.array_repeat(F.lit(0), copies)).alias("copy of the row")).drop("copy of the row").toDF(*docs.columns)
 
 
 def training_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
