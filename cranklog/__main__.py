@@ -1,8 +1,12 @@
 """Run one job over a folder of landed tables and write its result.
 
     spark-submit -m cranklog <job> <tables root> <output folder> [--format parquet|csv|json]
+    spark-submit -m cranklog convert <folder of JSON files> <output folder>
     python -m cranklog --list
 
+``convert`` turns one account's downloaded files into tables, and writes the
+component summary and the lifetime report as CSV in their order of presentation.
+
 The session's own settings apply (master, checkpoint folder, partitions);
 the job runs in UTC.
 """
@@ -34,9 +38,14 @@ def main(argv: list[str] | None = None) -> None:
         for name, fn in sorted(registry.items()):
             print(f"{name:32s} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return
-    if args.job not in registry or not args.root or not args.output:
+    if args.job not in (*registry, "convert") or not args.root or not args.output:
         parser.error("give a known job, a tables root and an output folder")
     spark = SparkSession.builder.appName(f"cranklog-{args.job}").getOrCreate()
+    if args.job == "convert":
+        summary, report = jobs.convert_folder(spark, args.root, f"{args.output}/tables")
+        for name, rows in (("component_summary", summary), ("component_lifetime_analysis", report)):
+            rows.coalesce(1).write.option("header", True).csv(f"{args.output}/{name}")  # one account's rows
+        return
     result = registry[args.job](spark, args.root)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from cranklog.functions.text import fold_type
 from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, versions
-from cranklog.plans import convert, export, history_state, ingest, refresh_state, version_history
+from cranklog.plans import convert, export, history_state, ingest, monthly_sketches, refresh_state, version_history
 from cranklog.session import checkpoint_dir, fresh_path
-from cranklog.sources import open_tables
-from cranklog.sources.folders import folder_records
+from cranklog.sources import open_tables, read_detail_folder
+from cranklog.sources.folders import folder_items, folder_records, open_values, read_folder
+from cranklog.sources.tables import FleetTables
 from cranklog.streaming import fleet_streams
 
 
@@ -186,9 +187,27 @@ class Folders(Fleet):
         super().__init__(spark, root)
         self.folders = spark.read.parquet(f"{root.rstrip('/')}/download_folders.parquet")
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Folders:
+        """One folder of JSON files, given by its path."""
+        folder = cls.__new__(cls)
+        Fleet.__init__(folder, spark, path)
+        folder.folders = read_folder(spark, path)
+        folder.tables = FleetTables(spark, path, {"detail_files": read_detail_folder(spark, f"{path.rstrip('/')}/component_details")})
+        return folder
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return folder_items(self.folders)
+
     @cached_property
     def records(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        return folder_records(self.folders)
+        return folder_records(self.items)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """Folders that are converted: (run_id)."""
+        return self.complete.join(audit.failing_runs(self.key_audit), "run_id", "left_anti")
 
     @cached_property
     def complete(self) -> DataFrame:
@@ -595,16 +614,46 @@ def convert_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return published.lifetime
 
 
+def _publish_folders(f: Folders, out: str) -> convert.Published:
+    f.rejected.write.mode("append").parquet(f"{out}/rejected_folders")
+    return convert.publish(f.spark, out, f.complete, _base_tables(f), f.installations, f.documents, f.key_audit)
+
+
 def convert_folders_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish every sound download folder, list the others with the reason, and
     return the published lifetime report."""
-    f = Folders(spark, root)
-    out = fresh_path(spark, "folders")
-    f.rejected.write.parquet(f"{out}/rejected_folders")
-    published = convert.publish(spark, out, f.complete, _base_tables(f), f.installations, f.documents, f.key_audit)
+    published = _publish_folders(Folders(spark, root), fresh_path(spark, "folders"))
     return published.lifetime.withColumnRenamed("run_id", "folder_id")
 
 
+def convert_folder(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Convert one account's folder of downloaded JSON files into tables below
+    ``out``; returns the component summary and the lifetime report in their order
+    of presentation.  A missing list file is an empty list.  Raises ValueError if
+    the folder can't be converted."""
+    f = Folders.at(spark, path)
+    reasons = sorted({r.reason for r in f.rejected.collect()})
+    if reasons:
+        raise ValueError(f"{path} can't be converted: {'; '.join(reasons)}")
+    published = _publish_folders(f, out)
+    return reports.present(published.summary).drop("run_id"), reports.present_lifetime(published.lifetime).drop("run_id")
+
+
+def open_usage_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every usage and linked-account key of sound download folders, declared or not."""
+    f = Folders(spark, root)
+    values = open_values(f.items.join(f.accepted, "run_id", "left_semi"))
+    return values.withColumnRenamed("run_id", "folder_id")
+
+
+def shared_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """About how many distinct components any two months share."""
+    f = Fleet(spark, root)
+    out = fresh_path(spark, "monthly")
+    monthly_sketches.add_runs(out, f.complete, f.tables.component_records)
+    return monthly_sketches.shared_components(monthly_sketches.monthly(spark, out))
+
+
 def ingest_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate every run, snapshot complete runs and quarantine the rest."""
     t = Fleet(spark, root).tables

@@ -23,7 +23,7 @@ LIST_FILES = {
 }
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,7 +36,7 @@ def _read_array(spark: SparkSession, path: str, element: T.StructType) -> DataFr
     The file is read whole, so one snapshot file is one task; large inputs
     belong in many files or in the Parquet tables.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], T.StructType([T.StructField("position", T.IntegerType()), T.StructField("r", element)]))
     text = spark.read.text(path, wholetext=True)
     parsed = text.select(F.from_json("value", T.ArrayType(element), {"mode": "FAILFAST"}).alias("a"))
@@ -46,21 +46,16 @@ def _read_array(spark: SparkSession, path: str, element: T.StructType) -> DataFr
 def read_snapshot_folder(spark: SparkSession, folder: str, run_id: int, user_id: str, started_at: str):
     """Landed-table shapes of one snapshot folder taken as run ``run_id``.
 
-    Returns ``(fetch_runs, bike_records, component_records)``.  A list file
-    that is missing gets a status of NULL in ``fetch_runs``, so the run counts
-    as incomplete, as a download with a failed request would.
+    Returns ``(fetch_runs, bike_records, component_records)``.  A missing list
+    file is an empty list, so the run always counts as complete.
     """
     folder = folder.rstrip("/")
-    statuses = {}
-    bikes_path = f"{folder}/bikes.json"
-    statuses["bikes_status"] = 200 if _exists(spark, bikes_path) else None
-    bikes = _read_array(spark, bikes_path, BIKE).select(
+    bikes = _read_array(spark, f"{folder}/bikes.json", BIKE).select(
         F.lit(run_id).cast("long").alias("run_id"), F.col("position").cast("int").alias("position"), "r.*"
     )
     frames = []
     for list_name, file_name in LIST_FILES.items():
         path = f"{folder}/{file_name}"
-        statuses[f"{list_name}_status"] = 200 if _exists(spark, path) else None
         frames.append(
             _read_array(spark, path, COMPONENT).select(
                 F.lit(run_id).cast("long").alias("run_id"),
@@ -70,26 +65,11 @@ def read_snapshot_folder(spark: SparkSession, folder: str, run_id: int, user_id:
             )
         )
     components = frames[0].unionByName(frames[1]).unionByName(frames[2])
-    runs = spark.createDataFrame(
-        [
-            (
-                run_id,
-                user_id,
-                statuses["bikes_status"],
-                statuses["retired_status"],
-                statuses["not_installed_status"],
-                statuses["installed_status"],
-            )
-        ],
-        "run_id long, user_id string, bikes_status int, retired_status int, not_installed_status int, installed_status int",
-    ).select(
-        "run_id",
-        "user_id",
+    runs = spark.range(1).select(
+        F.lit(run_id).cast("long").alias("run_id"),
+        F.lit(user_id).alias("user_id"),
         F.to_timestamp(F.lit(started_at)).alias("started_at"),
-        "bikes_status",
-        "retired_status",
-        "not_installed_status",
-        "installed_status",
+        *[F.lit(200).alias(f"{name}_status") for name in ("bikes", *LIST_FILES)],
     )
     return runs, bikes, components
 
@@ -101,7 +81,7 @@ def read_detail_folder(spark: SparkSession, folder: str) -> DataFrame:
     the parsing jobs decide which names and bodies are valid.  A missing
     folder gives no rows.
     """
-    if not _exists(spark, folder):
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], DETAIL_FILES)
     text = spark.read.text(folder, wholetext=True)
     return text.select(
