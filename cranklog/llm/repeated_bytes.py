@@ -205,7 +205,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     anchors = saved_table(_anchors(texts.where("doc_id IS NOT NULL")))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Saved, so that the join can split the strings around a very common anchor.
+    shared = saved_table(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     repeated = saved_table(anchors.join(shared, "anchor"))
 
     kinds = repeated.groupBy("anchor", "same").agg(
