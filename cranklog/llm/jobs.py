@@ -17,8 +17,8 @@ from cranklog.llm.pieces import sampled_pieces, spelled_text
 from cranklog.llm.quality import QualityModel, fit_quality, quality_score
 from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
-from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, log_ratio, text_measures
-from cranklog.llm.shared import in_fold, probably_in, saved
+from cranklog.llm.rules import COUNTS, THRESHOLD, gram_counts, gram_counts_among, log_ratio, text_measures
+from cranklog.llm.shared import in_fold, saved
 from cranklog.llm.suffix_tree import score_texts
 from cranklog.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from cranklog.session import fresh_path
@@ -91,10 +91,8 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     trusted side over all of those marked as good.
     """
     docs = table(spark, root, "documents")
-    labels = table(spark, root, "labels")
-    likely = docs.where(probably_in(F.col("doc_id"), labels.where("quality = 1").select("doc_id")))
-    trusted = labelled_good(likely, labels, F.lit(True))
-    ratio = log_ratio(gram_counts(trusted), gram_counts(docs))
+    good = table(spark, root, "labels").where("quality = 1").select("doc_id")
+    ratio = log_ratio(gram_counts_among(docs, good), gram_counts(docs))
     measured = docs.select("doc_id", text_measures(F.col("text"), ratio).alias("m")).select("doc_id", "m.*")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.select(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cranklog.llm.shared import probably_in, saved
 from cranklog.llm.textscan import Block, RangeHash, blocks, mix, terminated, windows
 
 #: Bytes in an n-gram, and the number of cells that n-grams are hashed to.
@@ -43,13 +44,18 @@ def cells(block: Block) -> np.ndarray:
 
 
 def gram_counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences of every cell over all texts, summed in each task first."""
+    """Occurrences of every cell over all texts, summed in each task first.
+    N-grams that reach into the next text don't count."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(CELLS, np.int64)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                sums += np.bincount(cells(block), minlength=CELLS)
+                found = cells(block)
+                across = (block.offsets[1:, None] - np.arange(1, GRAM)).ravel()
+                inside = np.ones(len(found), bool)
+                inside[across[(across >= 0) & (across < len(found))]] = False
+                sums += np.bincount(found[inside], minlength=CELLS)
         seen = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(sums[seen])], ["cell", "n"])
 
@@ -60,6 +66,18 @@ def gram_counts(texts: DataFrame) -> np.ndarray:
     return out
 
 
+def gram_counts_among(docs: DataFrame, ids: DataFrame) -> np.ndarray:
+    """Occurrences of every cell over the texts whose ``doc_id`` is in ``ids``.
+
+    Texts stay where they are: those that are probably meant are counted, and
+    those that wrongly were, found by their ids, are taken off again.
+    """
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    likely = docs.where(probably_in(F.col("doc_id"), ids))
+    wrong = saved(likely.select("doc_id").join(ids, "doc_id", "left_anti").distinct())
+    return gram_counts(likely) - gram_counts(docs.where(probably_in(F.col("doc_id"), wrong)).join(wrong, "doc_id", "left_semi"))
+
+
 def log_ratio(trusted: np.ndarray, corpus: np.ndarray) -> np.ndarray:
     """Log-likelihood ratio of every cell; half an occurrence is added to each."""
     p, q = ((c + 0.5) / (c.sum() + 0.5 * CELLS) for c in (trusted, corpus))

@@ -22,7 +22,7 @@ from cranklog.llm.pieces import sample_pieces, sampled_pieces, spelled_text, voc
 from cranklog.llm.quality import fit_quality, quality_score
 from cranklog.llm.repeated_bytes import remove_repeated_bytes
 from cranklog.llm.repeated_spans import remove_repeated_spans
-from cranklog.llm.rules import CELLS, gram_counts, text_measures
+from cranklog.llm.rules import CELLS, text_measures
 from cranklog.llm.suffix_tree import score_texts
 
 SCHEMA = "doc_id long, text string, source string, cuts int, e string"
@@ -177,15 +177,14 @@ def test_rule_counts_of_a_known_text(spark):
     assert tuple(row[0]) == (18, 20, 2, 1, 16, 0.0) and tuple(row[1]) == (0, 0, 0, 0, 0, 0.0)
 
 
-def test_rules_trust_every_good_document(spark, tmp_path, monkeypatch):
+def test_rules_trust_every_good_document(spark, tmp_path):
     """Made-up documents, all marked as good."""
     made = spark.range(12_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "1 AS quality")
     made.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     made.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
-    counted = []
-    monkeypatch.setattr(jobs, "gram_counts", lambda docs: counted.append(docs.count()) or gram_counts(docs))
-    jobs.quality_rules(spark, str(tmp_path))
-    assert counted == [12_000, 12_000]
+    found = jobs.quality_rules(spark, str(tmp_path))
+    # Trusted texts and corpus are the same, so no n-gram is likelier in either.
+    assert found.count() == found.where("log_ratio = 0").count() == 12_000
 
 
 def test_tree_uses_the_words_before(spark):

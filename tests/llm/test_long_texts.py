@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cranklog.llm import jobs, pieces, repeated_bytes, shared
+from cranklog.llm import jobs, pieces, repeated_bytes, rules, shared
 from cranklog.llm.nearest import nearest_neighbours
 from cranklog.llm.near_duplicates import near_duplicates
 
@@ -84,3 +84,11 @@ def test_filter_passes_every_key_and_few_others(spark):
     passed = spark.range(100_000).where(shared.probably_in(F.col("id"), keys))
     assert passed.where("id % 2 = 0").count() == 50_000
     assert passed.where("id % 2 = 1").count() < 1000
+
+
+def test_counts_among_ids_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(shared, "FILTER_BITS", 1 << 16)  # so that many others pass
+    texts = [(i, letters(i, 30), None) for i in range(3000)] + [(1, "again", None), (None, "nobody's", None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, note string")
+    ids = spark.range(0, 200_000, 2).withColumnRenamed("id", "doc_id")
+    assert np.array_equal(rules.gram_counts_among(docs, ids), rules.gram_counts(docs.where("doc_id % 2 = 0")))
