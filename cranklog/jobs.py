@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cranklog.functions.text import fold_type
-from cranklog.operators import audit, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, versions
+from cranklog.operators import audit, builds, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, spelling, versions
 from cranklog.plans import convert, export, history_state, ingest, monthly_sketches, refresh_state, version_history
 from cranklog.session import checkpoint_dir, fresh_path
 from cranklog.sources import open_tables, read_detail_folder
@@ -147,6 +147,19 @@ class Fleet:
         rows = self.summary_rows.drop("user_id")
         return rows.join(self.chosen.select("run_id", "user_id"), "run_id")
 
+    @cached_property
+    def lifetime(self) -> DataFrame:
+        """The lifetime report over the chosen runs of all accounts."""
+        return reports.lifetime_analysis(self.chosen_summary, ["user_id", "bike_id", "type"])
+
+    def of_runs(self, fetch_runs: DataFrame) -> Fleet:
+        """The same tables with only these runs.  What follows from the stored
+        details alone is shared, not computed again."""
+        part = Fleet(self.spark, self.tables.root)
+        part.tables = FleetTables(self.spark, self.tables.root, {"fetch_runs": fetch_runs})
+        part.installations, part.resolved, part.parents = self.installations, self.resolved, self.parents
+        return part
+
     @cached_property
     def chosen_components(self) -> DataFrame:
         return self.components.join(self.chosen.select("run_id"), "run_id", "left_semi")
@@ -347,7 +360,7 @@ def latest_runs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime report of the whole fleet by account, bike id and type."""
-    return reports.lifetime_analysis(Fleet(spark, root).chosen_summary, ["user_id", "bike_id", "type"])
+    return Fleet(spark, root).lifetime
 
 
 def net_usage_job(spark: SparkSession, root: str) -> DataFrame:
@@ -492,6 +505,18 @@ def type_variants_job(spark: SparkSession, root: str) -> DataFrame:
     return audit.type_variants(Fleet(spark, root).tables.component_records)
 
 
+def type_suggestions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Component types that are probably a more common one misspelt."""
+    return spelling.type_suggestions(Fleet(spark, root).tables.component_records)
+
+
+def same_builds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bikes with the same types of components, mounted in the same way."""
+    f = Fleet(spark, root)
+    bikes = f.bikes.join(f.chosen.select("run_id"), "run_id", "left_semi")
+    return builds.same_builds(bikes, f.chosen_components, f.parents)
+
+
 def namesake_bikes_job(spark: SparkSession, root: str) -> DataFrame:
     """Bikes of one account sharing a name."""
     f = Fleet(spark, root)
@@ -728,6 +753,40 @@ def stream_pair_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     return pairs
 
 
+def stream_missing_halves_job(spark: SparkSession, root: str) -> DataFrame:
+    """Components of which only one payload came in time, as of the end of the
+    last run's day."""
+    f = Fleet(spark, root)
+    return fleet_streams.missing_halves(
+        spark,
+        f.tables.fetch_runs,
+        _table_path(root, "component_payloads"),
+        _table_path(root, "installation_payloads"),
+        fresh_path(spark, "stream-missing"),
+        F.lit(f.tables.fetch_runs.agg(F.max("started_at") + F.expr("INTERVAL 2 DAYS")).first()[0]),
+    )
+
+
+def live_lifetime(spark: SparkSession, root: str, fetch_runs_path: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Apply the runs that landed in ``fetch_runs_path`` since the last call to the
+    report stored under ``work``, and return it.  The list rows of a run are in the
+    tables under ``root`` when the run lands."""
+    fleet = Fleet(spark, root)
+
+    def report(fetch_runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        chosen = fleet.of_runs(fetch_runs).chosen.checkpoint()
+        part = fleet.of_runs(fetch_runs.join(chosen.select("run_id"), "run_id", "left_semi"))
+        part.chosen, part.passing = chosen, part.complete
+        return chosen, part.lifetime
+
+    return fleet_streams.live_lifetime(spark, fetch_runs_path, work, report, fleet.lifetime.schema, files_per_batch)
+
+
+def live_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet's lifetime report, kept current while runs stream in."""
+    return live_lifetime(spark, root, _table_path(root, "fetch_runs"), fresh_path(spark, "live-lifetime"))
+
+
 def stream_refresh_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     """Stored detail state updated pair by pair as payloads stream in."""
     f = Fleet(spark, root)

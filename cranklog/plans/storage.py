@@ -80,6 +80,16 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def read_parts(spark: SparkSession, root: str, name: str, schema: str | T.StructType) -> DataFrame:
+    """A table of which each complete version under root has a part, with the
+    number of the version as column ``v``."""
+    paths = [f"{root}/v={v}/{name}" for v in versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("v", F.lit(0))
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.withColumn("v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/[^/]*/[^/]*$", 1).cast("int"))
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete version, or None."""
     v = versions(spark, root)

@@ -19,24 +19,15 @@ LOG = "user_id string, started_at timestamp, run_id long"
 STARTS = f"user_id string, component_id string, {LOG.split(', ', 1)[1]}, state struct<status: string, name: string, type: string>"
 
 
-def _read(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    paths = [f"{root}/v={v}/{name}" for v in storage.versions(spark, root)]
-    empty = spark.createDataFrame([], schema)
-    if not paths:
-        return empty.withColumn("v", F.lit(0))
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows.withColumn("v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/[^/]*/[^/]*$", 1).cast("int"))
-
-
 def applied_runs(spark: SparkSession, root: str) -> DataFrame:
     """The runs that the stored history covers."""
-    return _read(spark, root, "runs", LOG).drop("v")
+    return storage.read_parts(spark, root, "runs", LOG).drop("v")
 
 
 def stored_starts(spark: SparkSession, root: str) -> DataFrame:
     """Changes of state, each component's as its newest version has them."""
     newest = F.max("v").over(Window.partitionBy(*versions.COMPONENT))
-    return _read(spark, root, "starts", STARTS).withColumn("newest", newest).where("v = newest").drop("v", "newest")
+    return storage.read_parts(spark, root, "starts", STARTS).withColumn("newest", newest).where("v = newest").drop("v", "newest")
 
 
 def apply_runs(spark: SparkSession, root: str, complete: DataFrame, states: DataFrame) -> None:

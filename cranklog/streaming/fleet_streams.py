@@ -3,11 +3,14 @@
 * ``list_counts``: running row counts per run and list, landed copies once.
 * ``pair_payloads``: component and installations payloads paired as they
   land, ignoring halves that arrive more than a day after their run started.
+* ``missing_halves``: components of which only one of the two payloads came
+  within that day.
 * ``refresh_upsert``: each complete payload pair applied to the stored detail
   state as soon as both halves landed.
 * ``retirement_feed``: one row per retired component, from the earliest
   complete run listing it retired.
 * ``fetch_monitor``: hourly fetch counts by payload kind and status.
+* ``live_lifetime``: the fleet's lifetime report, brought up to date by each run.
 
 All aggregations are keyed stream aggregations whose state lives in the
 checkpoint; none is windowed by arrival, so the final tables do not depend on
@@ -16,14 +19,15 @@ how rows are split into batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cranklog.functions import instant
 from cranklog.operators import refresh
-from cranklog.plans import storage
-from cranklog.schemas import COMPONENT, COMPONENT_PAYLOADS, COMPONENT_RECORDS, INSTALLATION, INSTALLATION_PAYLOADS
+from cranklog.plans import live_report, storage
+from cranklog.schemas import COMPONENT, COMPONENT_PAYLOADS, COMPONENT_RECORDS, FETCH_RUNS, INSTALLATION, INSTALLATION_PAYLOADS
+from cranklog.session import checkpoint_dir
 from cranklog.streaming import sinks
 
 LATE_AFTER = "24 hours"
@@ -141,6 +145,71 @@ def pair_payloads(
     return refresh.pair_details(_as_pairs(halves)), sinks.latest_per_key(spark, late_out, ["run_id", "kind"], late_schema)
 
 
+MISSING = "run_id long, component_id string, missing string, fetch_id long, received_at timestamp"
+
+
+def missing_halves(
+    spark: SparkSession,
+    fetch_runs: DataFrame,
+    component_payloads_path: str,
+    installation_payloads_path: str,
+    work: str,
+    as_of: Column,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Components of which one payload came in time and the other didn't.
+
+    The stream only stores which halves came.  Once all that landed is read, the
+    runs whose day was over at ``as_of`` are closed, each once: their missing
+    halves are written together with the list of these runs, and a later call
+    leaves them out.  Rows may land in any order, which a watermark on
+    ``received_at`` would answer by dropping the ones that look old.
+    Returns everything reported so far.
+    """
+    came = (F.col("status") == 200) & (F.col("body").isNotNull() | F.col("installations").isNotNull())
+    rows = payload_stream(spark, component_payloads_path, installation_payloads_path, files_per_batch).where(came)
+    schema = T.StructType(
+        [
+            T.StructField("run_id", T.LongType()),
+            T.StructField("component_id", T.StringType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("fetch_id", T.LongType()),
+            T.StructField("received_at", T.TimestampType()),
+        ]
+    )
+    halves_out = sinks.run_updates(rows.select(*schema.fieldNames()), work, "halves")
+    reported = f"{work}/missing"
+    closed = storage.read_parts(spark, reported, "runs", "run_id long")
+    end = F.col("started_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    due = fetch_runs.where(end < as_of).select("run_id", end.alias("end")).join(closed, "run_id", "left_anti")
+    checkpoint_dir(spark)
+    due = due.checkpoint(eager=True)
+    if not due.isEmpty() and storage.exists(spark, halves_out):
+        halves = spark.read.schema(schema).parquet(halves_out).join(due, "run_id").where("received_at <= end")
+        latest = F.max_by(F.struct("fetch_id", "received_at"), F.struct("received_at", "fetch_id"))
+        per = halves.groupBy("run_id", "component_id").agg(F.min("kind").alias("first"), F.max("kind").alias("last"), latest.alias("h"))
+        other = F.when(F.col("first") == "component", "installations").otherwise("component")
+        missing = per.where("first = last").select("run_id", "component_id", other.alias("missing"), "h.*")
+        path = f"{reported}/v={storage.next_version(spark, reported)}"
+        missing.write.parquet(f"{path}/halves")
+        due.select("run_id").write.parquet(f"{path}/runs")
+        storage.mark_complete(spark, path)
+    return storage.read_parts(spark, reported, "halves", MISSING).drop("v")
+
+
+def live_lifetime(spark: SparkSession, fetch_runs_path: str, work: str, report, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The fleet's lifetime report, kept up to date while runs land; see
+    ``plans.live_report`` for ``report`` and the stored form."""
+    checkpoint_dir(spark)
+    stored = f"{work}/report"
+
+    def apply(batch: DataFrame, batch_id: int, path: str) -> None:
+        live_report.apply_runs(spark, stored, batch.dropDuplicates(["run_id"]), report)
+
+    sinks.run_updates(sinks.source(spark, fetch_runs_path, FETCH_RUNS, files_per_batch), work, "runs", apply)
+    return live_report.read_report(spark, stored, schema)
+
+
 def refresh_upsert(
     spark: SparkSession,
     stored: DataFrame,
