@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cranklog.functions.text import fold_type
-from cranklog.operators import audit, builds, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, spelling, versions
+from cranklog.operators import audit, builds, details, hierarchy, history, intervals, normalize, periods, refresh, reports, runs, spelling, upkeep, versions
 from cranklog.plans import convert, export, history_state, ingest, monthly_sketches, refresh_state, version_history
 from cranklog.session import checkpoint_dir, fresh_path
 from cranklog.sources import open_tables, read_detail_folder
@@ -363,6 +363,20 @@ def fleet_lifetime_job(spark: SparkSession, root: str) -> DataFrame:
     return Fleet(spark, root).lifetime
 
 
+def parts_cost_job(spark: SparkSession, root: str) -> DataFrame:
+    """What parts cost per bike, type and currency, and per kilometre."""
+    purchases = spark.read.parquet(f"{root.rstrip('/')}/component_purchases.parquet")
+    return upkeep.parts_cost(Fleet(spark, root).chosen_summary, purchases)
+
+
+def maintenance_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each installed component is from its usual retirement."""
+    f = Fleet(spark, root)
+    checkpoint_dir(spark)
+    f.chosen_summary = f.chosen_summary.checkpoint()
+    return upkeep.maintenance_plan(f.chosen_summary, f.lifetime, history.bike_usage_growth(f.landed_bikes, f.complete))
+
+
 def net_usage_job(spark: SparkSession, root: str) -> DataFrame:
     """Usage accrued in the app: current minus initial usage."""
     f = Fleet(spark, root)

@@ -22,6 +22,7 @@ TABLES = [
     "component_payloads",
     "installation_payloads",
     "download_folders",
+    "component_purchases",
 ]
 JSON_COLUMNS = {"ride_tags", "included_ride_tags", "excluded_ride_tags"}
 
