@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cranklog.llm.shared import connected, saved, saved_table
+from cranklog.llm.shared import merged, saved, saved_table
 from cranklog.llm.textscan import Block, RangeHash, blocks, mix, signed, terminated, windows
 
 #: Hashed counters that rank grams by rarity; 4 MB, whatever the corpus size.
@@ -194,7 +194,7 @@ def _sets_of(classes: DataFrame, pairs: DataFrame, docs: DataFrame, size: int) -
 def _still_apart(lists: DataFrame, roots: DataFrame) -> DataFrame:
     """Entries of the grams whose texts are not all in one group, with their
     group and the gram's largest group: (gram, e, root, main)."""
-    placed = lists.join(roots, F.col("e.class") == F.col("node"), "left").select("gram", "e", F.coalesce("root", "e.class").alias("root"))
+    placed = lists.join(roots, F.col("e.class") == F.col("node")).select("gram", "e", "root")
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"))
     return saved_table(placed.join(split.where("low < high").select("gram", "main"), "gram"))
 
@@ -240,8 +240,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     entries = entries.withColumn("low", F.min("class").over(meeting)).withColumn("high", F.max("class").over(meeting)).where("low < high")
     lists = saved_table(entries.select("gram", F.struct("class", "n", "pos").alias("e")).distinct())
 
-    links = saved(lists.select(F.col("e.class").alias("a"), F.col("e.class").alias("b")).limit(0))
-    tried, roots, turn, more = links, links.toDF("node", "root"), 0, True
+    roots = classes.select(F.col("class").alias("node"), F.col("class").alias("root"))
+    tried, turn, more = roots.toDF("a", "b").limit(0), 0, True
     while more:
         apart = _still_apart(lists, roots)
         rows, left = apart.groupBy("gram").agg(F.count("*").alias("n"), F.count_if(F.col("root") != F.col("main")).alias("m")).agg(
@@ -252,13 +252,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
         pairs = saved(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
         new = saved(_verify(pairs, _sets_of(classes, pairs, docs, size), percent))
         found, turn = new.count(), turn + 1
-        links, tried = links.union(new), tried.union(pairs)
+        tried = tried.union(pairs)
         if found:
-            roots = connected(links)
+            roots = merged(roots, new)
 
     grouped = classes.join(roots, classes["class"] == roots["node"]).select("class", "root", "doc_id")
     named = grouped.join(grouped.groupBy("root").agg(F.min("doc_id").alias("component")), "root").select("class", "component")
-    named = classes.join(named, "class", "left").select(F.col("class"), F.coalesce("component", "doc_id").alias("component"))
     return documents.join(named, "class", "left").select(
         "doc_id",
         F.col("grams").alias("n_shingles"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: 4 MB.
 FILTER_BITS = 1 << 25
+#: So many edges of a graph fit any task.
+FEW_EDGES = 1 << 14
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -67,23 +71,51 @@ def probably_in(key: Column, keys: DataFrame) -> Column:
     return noted(F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
 
 
+def _smallest_reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(old, new) for every node of all the edges of a task."""
+    edges = np.concatenate([np.stack([c.to_numpy() for c in batch.columns]) for batch in batches], axis=1)
+    nodes, ends = np.unique(edges, return_inverse=True)
+    (a, b), root = ends.reshape(edges.shape), np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[root])], ["old", "new"])
+
+
 def connected(edges: DataFrame) -> DataFrame:
-    """Components of an undirected graph given as (a, b): (node, root).
+    """Components of an undirected graph of long nodes given as (a, b): (node, root).
 
     ``root`` is the smallest node of the component.  In each round every node
     merges into its smallest neighbour, which at least halves the nodes left;
-    minima combine before the shuffle, so hubs do no harm.
+    minima combine before the shuffle, so hubs do no harm.  The last
+    ``FEW_EDGES`` edges are followed to their ends in one task.
     """
     edges = saved(edges.select("a", "b").where("a != b").distinct())
-    roots = saved(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("root")))
-    while not edges.isEmpty():
-        both = edges.union(edges.select("b", "a"))
-        parent = saved(both.groupBy(F.col("a").alias("old")).agg(F.least(F.first("a"), F.min("b")).alias("new")))
+    roots = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("root"))
+    while left := edges.count():
+        if left <= FEW_EDGES:
+            parent = edges.coalesce(1).mapInArrow(_smallest_reachable, "old long, new long")
+        else:
+            both = edges.union(edges.select("b", "a"))
+            parent = both.groupBy(F.col("a").alias("old")).agg(F.least(F.first("a"), F.min("b")).alias("new"))
+        parent = saved(parent)
         roots = saved(
             roots.join(parent, roots["root"] == parent["old"], "left").select("node", F.coalesce("new", "root").alias("root"))
         )
+        if left <= FEW_EDGES:
+            break
         edges = saved(
             edges.join(parent.toDF("a", "c"), "a").join(parent.toDF("b", "d"), "b")
             .where("c != d").select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")).distinct()
         )
     return roots
+
+
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, root) of all nodes after adding ``links`` (a, b)."""
+    between = links.join(roots.toDF("a", "c"), "a").join(roots.toDF("b", "d"), "b").select(F.col("c").alias("a"), F.col("d").alias("b"))
+    found = connected(between).toDF("old", "new")
+    return saved(roots.join(found, roots["root"] == found["old"], "left").select("node", F.coalesce("new", "root").alias("root")))
