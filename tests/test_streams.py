@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,7 +59,13 @@ def test_pairs_and_refresh_any_split(spark, root, tmp_path):
     assert rows_of(streamed) == batch_refresh
     pairs, late = fleet_streams.pair_payloads(spark, f.tables.fetch_runs, cp_folder, ip_folder, str(tmp_path / "w2"), files_per_batch=1)
     assert rows_of(pairs) == rows_of(jobs.stream_pair_payloads_job(spark, root))
-    assert late.count() >= 0
+    started = {r.run_id: r.started_at for r in f.tables.fetch_runs.collect()}
+    expected = Counter()
+    for kind, payloads in (("component", f.tables.component_payloads), ("installations", f.tables.installation_payloads)):
+        for r in payloads.select("run_id", "received_at").collect():
+            expected[r.run_id, kind] += r.run_id not in started or r.received_at > started[r.run_id] + dt.timedelta(days=1)
+    assert {(r.run_id, r.kind): r.late_rows for r in late.collect()} == dict(+expected)
+    assert +expected
     assert set(refresh.pair_details(f.pairs).columns) == set(pairs.columns)
 
 
