@@ -644,10 +644,19 @@ def load_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return convert.load_counts(f.complete, _base_tables(f), f.installations, f.documents)
 
 
+def _written_once(rows: DataFrame) -> DataFrame:
+    """Rows read back from a new Parquet table, for a job that reads them often."""
+    path = fresh_path(rows.sparkSession, "landed")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def convert_runs_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish every complete run passing the key audit and return the
     published lifetime report."""
     f = Fleet(spark, root)
+    # Every base table and the key audit read these, and each would drop the copies anew.
+    f.landed_bikes, f.landed_components = _written_once(f.landed_bikes), _written_once(f.landed_components)
     out = fresh_path(spark, "published")
     published = convert.publish(spark, out, f.complete, _base_tables(f), f.installations, f.documents, f.key_audit)
     return published.lifetime

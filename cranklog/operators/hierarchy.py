@@ -33,6 +33,9 @@ from pyspark.sql import functions as F
 
 from cranklog.session import checkpoint_dir
 
+#: So many component ids, about 5 MB, can go to every task.
+FEW_IDS = 1 << 17
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -149,6 +152,14 @@ def follow_pointers(ptr: DataFrame) -> DataFrame:
         state = _checkpoint(settled.unionByName(advanced))
 
 
+def edges_from(at: DataFrame, useful: DataFrame) -> DataFrame:
+    """The edges that leave the components ``at``.  Few components are sent to
+    the edges, so that a round does not move all edges for them."""
+    ids = _checkpoint(at.distinct())
+    few = ids.count() <= FEW_IDS
+    return useful.join(F.broadcast(ids) if few else ids, "at", "left_semi")
+
+
 def search_loops(e: DataFrame, reaching: DataFrame, chains: DataFrame) -> DataFrame:
     """Exact ordered search for components whose pointer chain loops.
 
@@ -177,7 +188,7 @@ def search_loops(e: DataFrame, reaching: DataFrame, chains: DataFrame) -> DataFr
         open_ = walks.where(F.col("bike").isNull()).select("start", "path", "dead", F.element_at("path", -1).alias("at"))
         free = ~F.array_contains("path", F.col("dst")) & ~F.array_contains("dead", F.col("dst"))
         step = (
-            open_.join(useful, "at", "left")
+            open_.join(edges_from(open_.select("at"), useful), "at", "left")
             .groupBy("start")
             .agg(
                 F.any_value("path").alias("path"),

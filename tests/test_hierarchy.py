@@ -179,3 +179,16 @@ def test_ladder_of_tangled_components(spark):
     edges.append(("A00", "bike", "b1", "b1"))
     got = {r.component_id: r.bike_id for r in hierarchy.resolve_bike(frame(spark, edges)).collect()}
     assert got == {f"{rail}{i:02d}": "b1" for rail in "AB" for i in range(n)}
+
+
+def test_few_components_are_sent_to_the_edges(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        useful = spark.createDataFrame([("a", "b"), ("a", "c"), ("b", "c")], "at string, dst string")
+        found = hierarchy.edges_from(spark.createDataFrame([("a",), ("a",)], "at string"), useful)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert sorted(map(tuple, found.collect())) == [("a", "b"), ("a", "c")]
+    finally:
+        spark.conf.set(threshold, before)
