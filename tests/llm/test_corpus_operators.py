@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cranklog.llm import jobs
+from cranklog.llm import near_duplicates as near_duplicates_module
 from cranklog.llm.archives import archive_pages
 from cranklog.llm.mixing import mix_sources
 from cranklog.llm.near_duplicates import near_duplicates
@@ -76,6 +77,22 @@ def test_near_duplicates_find_a_large_family(spark):
     assert {r.component_id for r in got} == {0}
 
 
+def test_near_copies_of_one_text_are_compared_with_that_text(spark, monkeypatch):
+    """Made-up copies with two new words each, which link with the original only."""
+    words = [f"w{i}" for i in range(100)]
+    copies = [(i, " ".join(f"new{i}" if j in (i % 45, 50 + i % 44) else w for j, w in enumerate(words))) for i in range(1, 300)]
+    compared, verify = [], near_duplicates_module._verify
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_verify", counted)
+    table = spark.createDataFrame([*copies, (300, " ".join(words))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(table).collect()} == {1}
+    assert sum(compared) < 3 * 300
+
+
 def test_repeated_bytes_equal_brute_force(docs, rows):
     texts = {r[0]: (r[1] or "").encode() for r in rows if r[0] is not None}
     listed = [(r[0], (r[1] or "").encode()) for r in rows if r[0] is not None]
